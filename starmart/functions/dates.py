@@ -70,3 +70,15 @@ def month_name(day: Column) -> Column:
 def is_weekend(day: Column) -> Column:
     """Saturday or Sunday."""
     return F.weekday(day) >= 5
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.to_date(wall)
+
+
+def utc_year_month(ts: Column) -> tuple[Column, Column]:
+    """UTC year and month of a timestamp."""
+    day = utc_date(ts)
+    return F.year(day).cast("int"), F.month(day).cast("int")

@@ -102,8 +102,9 @@ SELECT CAST((SELECT coalesce(max(product_id), 0) FROM mart_products)
 FROM unseen"""
 
 
-# Facts of the next load, without sale_id and created_date (run-specific).
-FACT_BUILD_SQL = f"""WITH {MART_CTES},
+# The next load in SQL: new members, first-match keys and parsed dates of the
+# pending rows, and each row's first reject reason.
+RESOLVED_CTES = f"""{MART_CTES},
 cust_pairs AS (
   SELECT customer_name, customer_email AS email, min(id) AS first_staging_id
   FROM pending WHERE customer_name IS NOT NULL GROUP BY 1, 2),
@@ -130,16 +131,24 @@ pkeys AS (
     UNION ALL SELECT product_name, product_id FROM new_prod)
   GROUP BY product_name),
 resolved AS (
-  SELECT p.*, c.customer_id, k.product_id, {parse_date_sql('p.sale_date')} AS parsed_date
-  FROM pending p
-  LEFT JOIN ckeys c ON p.customer_email = c.email
-  LEFT JOIN pkeys k ON p.product_name = k.product_name)
-SELECT id AS staging_id, CAST(customer_id AS BIGINT) AS customer_id,
-       CAST(product_id AS BIGINT) AS product_id, {date_key_sql('parsed_date')} AS date_key,
+  SELECT *, CASE WHEN customer_id IS NULL THEN 'customer' WHEN product_id IS NULL THEN 'product'
+                 WHEN parsed_date IS NULL THEN 'date' END AS reject_reason
+  FROM (SELECT p.*, CAST(c.customer_id AS BIGINT) AS customer_id, CAST(k.product_id AS BIGINT) AS product_id,
+               {parse_date_sql('p.sale_date')} AS parsed_date
+        FROM pending p
+        LEFT JOIN ckeys c ON p.customer_email = c.email
+        LEFT JOIN pkeys k ON p.product_name = k.product_name))"""
+
+# Facts of the next load, without sale_id and created_date (run-specific).
+FACT_BUILD_SQL = f"""WITH {RESOLVED_CTES}
+SELECT id AS staging_id, customer_id, product_id, {date_key_sql('parsed_date')} AS date_key,
        quantity, unit_price, total_amount, CAST(0 AS DECIMAL(18,2)) AS discount,
        CAST(total_amount * 0.2 AS DECIMAL(18,3)) AS profit
-FROM resolved
-WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND parsed_date IS NOT NULL"""
+FROM resolved WHERE reject_reason IS NULL"""
+
+PROCESSED_FLAGS_SQL = f"""WITH {RESOLVED_CTES}
+SELECT id, processed OR id IN (SELECT id FROM resolved WHERE reject_reason IS NULL) AS processed
+FROM staging_sales"""
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
