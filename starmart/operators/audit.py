@@ -17,13 +17,16 @@ RUNNING = "RUNNING"
 COMPLETED = "COMPLETED"
 FAILED = "FAILED"
 
-# Lower wins when a job has several events: a final state beats RUNNING.
-_STATUS_PRIORITY = F.when(F.col("status").isin(COMPLETED, FAILED), 0).otherwise(1)
+
+def _status_priority():
+    """Lower wins when a job has several events: a final state beats RUNNING."""
+    return F.when(F.col("status").isin(COMPLETED, FAILED), 0).otherwise(1)
+
 
 
 def job_states(jobs: DataFrame) -> DataFrame:
     """One row per job with its current state and the figures of that event."""
-    ranked = jobs.withColumn("_priority", _STATUS_PRIORITY)
+    ranked = jobs.withColumn("_priority", _status_priority())
     event = F.struct(
         "status", "end_time", "records_processed", "errors_count", "error_details"
     )

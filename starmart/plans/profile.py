@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import stats
-from starmart.schemas import schema_of
+from starmart.schemas import fields_of
 from starmart.sources.csv_lines import parse_kpi_lines
 from starmart.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def complete_cases(spark: SparkSession, root: str) -> DataFrame:
     return stats.complete_cases(_kpis(spark, root))
 
 
-_NUMERIC = [f.name for f in schema_of(PROFILED).fields if f.dataType.typeName() in ("long", "double")]
+_NUMERIC = [c for c, t in fields_of(PROFILED) if t in ("bigint", "double")]
 
 COMPLETE_CASES_SQL = "SELECT * FROM store_kpis WHERE " + " AND ".join(
     f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in _NUMERIC

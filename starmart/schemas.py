@@ -7,7 +7,21 @@ be told apart (and ignored until the load has completed).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 STAGING_SALES = (
     "id bigint, customer_name string, customer_email string, product_name string, "
@@ -80,6 +94,38 @@ ALL_TABLES = {
 }
 
 
+_SIMPLE_TYPES = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "double": DoubleType(),
+}
+
+
+def _type(name: str) -> DataType:
+    decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    if decimal:
+        return DecimalType(int(decimal.group(1)), int(decimal.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
+def fields_of(name: str) -> list[tuple[str, str]]:
+    """(column, type name) pairs of a known table, in stored order."""
+    out = []
+    for item in re.split(r",(?![^()]*\))", ALL_TABLES[name]):
+        column, type_name = item.strip().split(" ", 1)
+        out.append((column, type_name.strip()))
+    return out
+
+
+def columns_of(name: str) -> list[str]:
+    """Column names of a known table, in stored order."""
+    return [column for column, _ in fields_of(name)]
+
+
 def schema_of(name: str) -> StructType:
-    """The StructType of a known table."""
-    return StructType.fromDDL(ALL_TABLES[name])
+    """The StructType of a known table (built without a Spark session)."""
+    return StructType([StructField(c, _type(t), True) for c, t in fields_of(name)])
