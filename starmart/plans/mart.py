@@ -117,7 +117,8 @@ class Mart:
             if table_exists(self.spark, source_root, name):
                 self.append(name, read_table(self.spark, source_root, name))
 
-    def _status(self, *event) -> None:
+    def record_status(self, *event) -> None:
+        """Append one status event (see ``audit.status_event``) to etl_jobs."""
         row = audit.status_event(*event)
         self.append("etl_jobs", self.spark.createDataFrame([row], schema_of("etl_jobs")))
 
@@ -129,12 +130,14 @@ class Mart:
         as_of: dt.datetime | None = None,
         created_before: dt.datetime | None = None,
         pending_rows: DataFrame | None = None,
+        next_keys: tuple[int, int] | None = None,
     ) -> LoadPlan:
         """The frames of the next load, without writing anything.
 
         ``created_before`` limits the load to rows staged before that time.
         ``pending_rows`` replaces the computed pending rows (a load uses it to
-        read them back from a written copy).
+        read them back from a written copy). ``next_keys`` gives the first
+        new customer and product keys when they are already known.
         """
         job_id = job_id or str(uuid.uuid4())
         as_of = as_of or utc_now()
@@ -145,12 +148,10 @@ class Mart:
             pending_rows = load.pending(staging, self.mart("fact_sales"))
         mart_customers = self.mart("dim_customers")
         mart_products = self.mart("dim_products")
-        new_customers = load.new_members(
-            pending_rows, mart_customers, load.CUSTOMER_DIM, next_key(mart_customers, "customer_id")
-        )
-        new_products = load.new_members(
-            pending_rows, mart_products, load.PRODUCT_DIM, next_key(mart_products, "product_id")
-        )
+        if next_keys is None:
+            next_keys = (next_key(mart_customers, "customer_id"), next_key(mart_products, "product_id"))
+        new_customers = load.new_members(pending_rows, mart_customers, load.CUSTOMER_DIM, next_keys[0])
+        new_products = load.new_members(pending_rows, mart_products, load.PRODUCT_DIM, next_keys[1])
         customers = mart_customers.select("customer_id", "email").unionByName(
             new_customers.select("customer_id", "email")
         )
@@ -183,13 +184,13 @@ class Mart:
         job_id = str(uuid.uuid4())
         as_of = as_of or utc_now()
         start = utc_now()
-        self._status(job_id, audit.RUNNING, start)
+        self.record_status(job_id, audit.RUNNING, start)
         try:
             result = self._load(job_id, as_of, created_before)
         except Exception as exc:  # the run is recorded as FAILED, then reported
-            self._status(job_id, audit.FAILED, start, utc_now(), 0, 0, str(exc))
+            self.record_status(job_id, audit.FAILED, start, utc_now(), 0, 0, str(exc))
             return LoadResult(job_id, audit.FAILED, 0, 0, None, None, str(exc))
-        self._status(
+        self.record_status(
             job_id, audit.COMPLETED, start, utc_now(), result.records_processed, result.errors_count
         )
         return result
@@ -200,41 +201,14 @@ class Mart:
         work = new_work_dir(self.spark, f"load-{job_id}")
         # Fix the pending batch once: later steps read it back instead of
         # recomputing the anti-join against the facts.
-        first = self.plan_load(job_id, as_of, created_before)
-        first.pending.write.parquet(f"{work}/pending.parquet")
-        pending_rows = self.spark.read.schema(first.pending.schema).parquet(
-            f"{work}/pending.parquet"
-        )
+        staging = self.table("staging_sales")
+        if created_before is not None:
+            staging = staging.where(F.col("created_at") < F.lit(created_before))
+        load.pending(staging, self.mart("fact_sales")).write.parquet(f"{work}/pending.parquet")
+        pending_rows = self.spark.read.schema(staging.schema).parquet(f"{work}/pending.parquet")
         plan = self.plan_load(job_id, as_of, pending_rows=pending_rows)
-        day = F.lit(as_of.date()).cast("date")
-        self.append(
-            "dim_customers",
-            plan.new_customers.select(
-                "customer_id",
-                "customer_name",
-                "email",
-                F.lit(None).cast("string").alias("city"),
-                F.lit(None).cast("string").alias("state"),
-                F.lit(None).cast("string").alias("country"),
-                day.alias("created_date"),
-                day.alias("updated_date"),
-                F.lit(job_id).alias("job_id"),
-            ),
-        )
-        self.append(
-            "dim_products",
-            plan.new_products.select(
-                "product_id",
-                "product_name",
-                "category",
-                F.lit(None).cast("string").alias("subcategory"),
-                F.lit(None).cast("decimal(18,2)").alias("price"),
-                F.lit(None).cast("decimal(18,2)").alias("cost"),
-                day.alias("created_date"),
-                day.alias("updated_date"),
-                F.lit(job_id).alias("job_id"),
-            ),
-        )
+        self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
+        self.append("dim_products", product_rows(plan.new_products, job_id, as_of))
         # Lookups use the members just written, read back from the job's partition.
         written_customers = self.table("dim_customers").where(F.col("job_id") == job_id)
         written_products = self.table("dim_products").where(F.col("job_id") == job_id)
@@ -264,6 +238,38 @@ class Mart:
         )
 
 
+def customer_rows(new_customers: DataFrame, job_id: str, as_of: dt.datetime) -> DataFrame:
+    """dim_customers rows for new members, dated and tagged with the load."""
+    day = F.lit(as_of.date()).cast("date")
+    return new_customers.select(
+        "customer_id",
+        "customer_name",
+        "email",
+        F.lit(None).cast("string").alias("city"),
+        F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("country"),
+        day.alias("created_date"),
+        day.alias("updated_date"),
+        F.lit(job_id).alias("job_id"),
+    )
+
+
+def product_rows(new_products: DataFrame, job_id: str, as_of: dt.datetime) -> DataFrame:
+    """dim_products rows for new members, dated and tagged with the load."""
+    day = F.lit(as_of.date()).cast("date")
+    return new_products.select(
+        "product_id",
+        "product_name",
+        "category",
+        F.lit(None).cast("string").alias("subcategory"),
+        F.lit(None).cast("decimal(18,2)").alias("price"),
+        F.lit(None).cast("decimal(18,2)").alias("cost"),
+        day.alias("created_date"),
+        day.alias("updated_date"),
+        F.lit(job_id).alias("job_id"),
+    )
+
+
 def next_key(members: DataFrame, key: str) -> int:
     """The largest surrogate key + 1 (1 for an empty dimension); one scalar."""
     top = members.agg(F.max(key)).first()[0]

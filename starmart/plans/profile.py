@@ -258,3 +258,10 @@ FROM t WHERE ok AND n = 7 AND (f2 IS NULL OR kpi_date IS NOT NULL) AND (f3 IS NU
   AND (f6 IS NULL OR promo IS NOT NULL)"""
 
 CSV_NUMERIC_SUMMARY_SQL = numeric_summary_sql(f"({CSV_INGEST_SQL})", ["footfall", "orders", "revenue"])
+
+
+NUMERIC_COLUMNS_SQL = """SELECT CAST(ordinal_position AS INTEGER) AS position, column_name, lower(data_type) AS data_type
+FROM information_schema.columns
+WHERE table_name = 'store_kpis'
+  AND data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')
+   OR (table_name = 'store_kpis' AND data_type LIKE 'DECIMAL%')"""

@@ -64,7 +64,13 @@ STORE_KPIS = (
 KPI_CSV = "file_name string, line_no int, line string"
 
 # Bookkeeping tables written by the jobs.
-FEED_LEDGER = "file_name string, line_no int, id bigint, received_at timestamp"
+# Every staged feed line with its staging id: the record that keeps a line from
+# being staged twice, and the source for repairing an interrupted staging write.
+FEED_LEDGER = (
+    "file_name string, line_no int, id bigint, customer_name string, customer_email string, "
+    "product_name string, category string, sale_date string, quantity bigint, "
+    "unit_price decimal(18,2), total_amount decimal(18,2), processed boolean, created_at timestamp"
+)
 FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value string"
 QUALITY_HISTORY = (
     "checked_at timestamp, table_name string, issue_count int, position int, issue string"
