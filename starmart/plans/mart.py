@@ -107,6 +107,29 @@ class Mart:
                 self.append(name, empty)
         return table_summary(self.spark, self.root, list(MART_TABLES))
 
+    def stage(self, sales: DataFrame, order_by: str = "id", as_of: dt.datetime | None = None) -> DataFrame:
+        """Append sales to staging: the eight business columns plus id, processed, created_at.
+
+        When ``sales`` has no ``id``, ids continue from the largest staging id
+        in order of ``order_by``, a unique integer column of ``sales``.
+        ``created_at`` defaults to ``as_of`` (the time of the call). Rows are
+        not deduplicated. Returns the rows as staged.
+        """
+        from starmart.operators.keys import integer_buckets, number_rows
+
+        if "id" not in sales.columns:
+            start = next_key(self.table("staging_sales"), "id")
+            sales = number_rows(sales, [order_by], integer_buckets(order_by), "id", start=start)
+        if "processed" not in sales.columns:
+            sales = sales.withColumn("processed", F.lit(False))
+        if "created_at" not in sales.columns:
+            sales = sales.withColumn("created_at", F.lit(as_of or utc_now()).cast("timestamp"))
+        typed = sales.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of("staging_sales").fields]
+        )
+        self.append("staging_sales", typed)
+        return typed
+
     def copy_from(self, source_root: str, names: list[str] | None = None) -> None:
         """Append the tables stored under ``source_root`` into this mart.
 
