@@ -158,45 +158,52 @@ def other_summary(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, listwise.
 
     Rows with a NULL or NaN in any numeric column are dropped first. The
     diagonal is 1; off it, corr is NULL when n < 2 or a column is constant,
     and NaN when a column holds an infinite value. No rows below two columns.
+    All pairs come from one aggregate pass. The expressions are written as
+    SQL text, so that a wide matrix is built in few calls to the JVM.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if len(cols) < 2:
         return df.sparkSession.createDataFrame([], "col_x string, col_y string, n bigint, corr double")
-    rows = complete_cases(df.select(*cols), cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs.append(F.max(F.abs(F.col(c)) == F.lit(float("inf"))).alias(f"_inf{i}"))
+    q = [_q(c) for c in cols]
+    casts = [f"CAST({c} AS DOUBLE) AS _c{i}" for i, c in enumerate(q)]
+    complete = " AND ".join(f"_c{i} IS NOT NULL AND NOT isnan(_c{i})" for i in range(len(cols)))
+    rows = df.selectExpr(*casts).where(complete)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    aggs = ["count(1) AS _n"]
+    aggs += [f"max(abs(_c{i}) = double('inf')) AS _inf{i}" for i in range(len(cols))]
     for i, j in pairs:
-        x, y = cols[i], cols[j]
         aggs += [
-            F.regr_sxx(y, x).alias(f"_sxx{i}_{j}"),
-            F.regr_syy(y, x).alias(f"_syy{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"_sxy{i}_{j}"),
+            f"regr_sxx(_c{j}, _c{i}) AS _sxx{i}_{j}",
+            f"regr_syy(_c{j}, _c{i}) AS _syy{i}_{j}",
+            f"regr_sxy(_c{j}, _c{i}) AS _sxy{i}_{j}",
         ]
-    sums = rows.agg(*aggs)
-    entries = []
-    for i, c in enumerate(cols):
-        entries.append(F.struct(F.lit(c).alias("col_x"), F.lit(c).alias("col_y"), F.lit(1.0).alias("corr")))
+    sums = rows.selectExpr(*aggs)
+
+    def name(c: str) -> str:
+        return "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    entries = [f"named_struct('col_x', {name(c)}, 'col_y', {name(c)}, 'corr', 1.0D)" for c in cols]
     for i, j in pairs:
-        sxx, syy, sxy = (F.col(f"_{k}{i}_{j}") for k in ("sxx", "syy", "sxy"))
-        has_inf = F.coalesce(F.col(f"_inf{i}"), F.lit(False)) | F.coalesce(F.col(f"_inf{j}"), F.lit(False))
         corr = (
-            F.when(F.col("_n") < 2, F.lit(None))
-            .when(has_inf, F.lit(float("nan")))
-            .when((sxx == 0) | (syy == 0), F.lit(None))
-            .otherwise(sxy / F.sqrt(sxx * syy))
-            .cast("double")
+            f"CAST(CASE WHEN _n < 2 THEN NULL "
+            f"WHEN coalesce(_inf{i}, false) OR coalesce(_inf{j}, false) THEN double('NaN') "
+            f"WHEN _sxx{i}_{j} = 0 OR _syy{i}_{j} = 0 THEN NULL "
+            f"ELSE _sxy{i}_{j} / sqrt(_sxx{i}_{j} * _syy{i}_{j}) END AS DOUBLE)"
         )
-        entries.append(F.struct(F.lit(cols[i]).alias("col_x"), F.lit(cols[j]).alias("col_y"), corr.alias("corr")))
-        entries.append(F.struct(F.lit(cols[j]).alias("col_x"), F.lit(cols[i]).alias("col_y"), corr.alias("corr")))
-    return sums.select(F.col("_n").alias("n"), F.inline(F.array(*entries))).select(
+        entries.append(f"named_struct('col_x', {name(cols[i])}, 'col_y', {name(cols[j])}, 'corr', {corr})")
+        entries.append(f"named_struct('col_x', {name(cols[j])}, 'col_y', {name(cols[i])}, 'corr', {corr})")
+    return sums.selectExpr("_n AS n", f"inline(array({', '.join(entries)}))").select(
         "col_x", "col_y", "n", "corr"
     )
 

@@ -265,3 +265,18 @@ FROM information_schema.columns
 WHERE table_name = 'store_kpis'
   AND data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')
    OR (table_name = 'store_kpis' AND data_type LIKE 'DECIMAL%')"""
+
+CSV_QUARANTINE_SQL = f"""{_CSV_FIELDS}
+SELECT t.file_name, t.line_no,
+       CASE WHEN NOT ok THEN 'bad quoting'
+            WHEN n <> 7 THEN n || ' fields'
+            WHEN f2 IS NOT NULL AND kpi_date IS NULL THEN 'bad kpi_date'
+            WHEN f3 IS NOT NULL AND footfall IS NULL THEN 'bad footfall'
+            WHEN f4 IS NOT NULL AND orders IS NULL THEN 'bad orders'
+            WHEN f5 IS NOT NULL AND revenue IS NULL THEN 'bad revenue'
+            WHEN f6 IS NOT NULL AND promo IS NULL THEN 'bad promo' END AS reason,
+       k.line
+FROM t JOIN kpi_csv k ON k.file_name = t.file_name AND k.line_no = t.line_no
+WHERE NOT ok OR n <> 7 OR (f2 IS NOT NULL AND kpi_date IS NULL) OR (f3 IS NOT NULL AND footfall IS NULL)
+   OR (f4 IS NOT NULL AND orders IS NULL) OR (f5 IS NOT NULL AND revenue IS NULL)
+   OR (f6 IS NOT NULL AND promo IS NULL)"""
