@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from starmart.functions.student_t import t_quantile
+from starmart.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 # percentile_approx accuracy: rank error at most m / accuracy.
@@ -69,43 +70,52 @@ def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) ->
     )
 
 
-def _summary_aggs(quantiles: Column) -> list[Column]:
+def _summary_aggs() -> list[Column]:
     return [
         F.min("value").alias("min"),
-        quantiles.alias("_q"),
         F.avg("value").alias("mean"),
         F.max("value").alias("max"),
         F.count_if(F.col("value").isNull()).alias("missing"),
     ]
 
 
+def _join_quantiles(base: DataFrame, quantiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per-group statistics beside their quantiles; groups without values get NULLs."""
+    renamed = quantiles.select(*[F.col(k).alias(f"_qk_{k}") for k in keys], *[c for c in quantiles.columns if c not in keys])
+    match = F.lit(True)
+    for k in keys:
+        match = match & base[k].eqNullSafe(renamed[f"_qk_{k}"])
+    return base.join(renamed, match, "left").drop(*[f"_qk_{k}" for k in keys])
+
+
 def numeric_summary(
     df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False
 ) -> DataFrame:
     """Per numeric column: min, q1, median, mean, q3, max and missing count.
 
-    Quartiles interpolate linearly between order statistics (exact) or come
-    from ``percentile_approx`` with ``approx=True``, for very large columns.
+    Quartiles interpolate linearly between order statistics. They are exact
+    (``operators.quantiles``, which never ranks a whole large column in one
+    task) or, with ``approx=True``, from ``percentile_approx``.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     values = long_values(df, cols)
     if approx:
         q = F.percentile_approx("value", list(QUARTILES), APPROX_ACCURACY)
-    else:
-        q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES]))
-    return (
-        values.groupBy("column_name")
-        .agg(*_summary_aggs(q))
-        .select(
-            "column_name",
-            "min",
-            F.col("_q")[0].cast("double").alias("q1"),
-            F.col("_q")[1].cast("double").alias("median"),
-            "mean",
-            F.col("_q")[2].cast("double").alias("q3"),
-            "max",
-            "missing",
+        summary = values.groupBy("column_name").agg(*_summary_aggs(), q.alias("_q")).select(
+            "*", *[F.col("_q")[i].cast("double").alias(f"q{i}") for i in range(3)]
         )
+    else:
+        base = values.groupBy("column_name").agg(*_summary_aggs())
+        summary = _join_quantiles(base, exact_quantiles(values, ["column_name"], QUARTILES), ["column_name"])
+    return summary.select(
+        "column_name",
+        "min",
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        "mean",
+        F.col("q2").alias("q3"),
+        "max",
+        "missing",
     )
 
 
@@ -113,11 +123,10 @@ def grouped_summary(df: DataFrame, group: str, cols: Sequence[str] | None = None
     """Per group and numeric column: min, median, mean, max and missing count."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     values = long_values(df, cols, keep=[group])
-    return (
-        values.groupBy(group, "column_name")
-        .agg(*_summary_aggs(F.percentile(F.col("value"), F.lit(0.5))))
-        .select(group, "column_name", "min", F.col("_q").alias("median"), "mean", "max", "missing")
-    )
+    keys = [group, "column_name"]
+    base = values.groupBy(*keys).agg(*_summary_aggs())
+    summary = _join_quantiles(base, exact_quantiles(values, keys, [0.5]), keys)
+    return summary.select(group, "column_name", "min", F.col("q0").alias("median"), "mean", "max", "missing")
 
 
 def _kind(data_type) -> str | None:

@@ -1,10 +1,14 @@
 """The statistical profile on a small CSV with missing values and a constant column."""
 
+import math
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starmart.operators import stats
+from starmart.operators.quantiles import exact_quantiles
 from starmart.session import new_work_dir
 from starmart.sources.csv_files import read_csv
 
@@ -79,3 +83,48 @@ def test_t_quantiles():
 
     for df, want in [(1, 12.706205), (3, 3.182446), (10, 2.228139), (5998, 1.960360)]:
         assert t_quantile(0.975, df) == pytest.approx(want, abs=1e-6)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    groups=st.lists(
+        st.lists(
+            st.one_of(
+                st.floats(min_value=-1e6, max_value=1e6, allow_nan=False),
+                st.sampled_from([0.0, 1.5, float("inf"), float("-inf")]),
+            ),
+            min_size=1,
+            max_size=300,
+        ),
+        min_size=1,
+        max_size=3,
+    ),
+    limit=st.sampled_from([2, 10, 100_000]),
+)
+def test_exact_quantiles_match_numpy(spark, groups, limit):
+    rows = [(f"g{i}", v) for i, vals in enumerate(groups) for v in vals]
+    df = spark.createDataFrame(rows, "g string, value double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r.g: [r[f"q{i}"] for i in range(5)] for r in exact_quantiles(df, ["g"], probs, max_range_values=limit).collect()}
+    for i, vals in enumerate(groups):
+        ordered = sorted(vals)
+        for p, q in zip(probs, got[f"g{i}"]):
+            h = (len(ordered) - 1) * p
+            lo = math.floor(h)
+            x, y = ordered[lo], ordered[min(lo + 1, len(ordered) - 1)]
+            want = x if x == y else x + (h - lo) * (y - x)
+            if math.isnan(want):
+                assert math.isnan(q)
+            else:
+                assert q == pytest.approx(want, rel=1e-12, abs=1e-9)
+
+
+def test_approx_quartiles_are_close_in_rank(spark):
+    values = [float(v % 1000) for v in range(20_000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = stats.numeric_summary(df, approx=True).first()
+    ordered = sorted(values)
+    m = len(ordered)
+    for p, q in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
+        ranks = [r + 1 for r, v in enumerate(ordered) if v == q]
+        assert ranks and min(abs(r - p * m) for r in ranks) <= 0.01 * m
