@@ -165,10 +165,7 @@ class Mart:
         job_id = job_id or str(uuid.uuid4())
         as_of = as_of or utc_now()
         if pending_rows is None:
-            staging = self.table("staging_sales")
-            if created_before is not None:
-                staging = staging.where(F.col("created_at") < F.lit(created_before))
-            pending_rows = load.pending(staging, self.mart("fact_sales"))
+            pending_rows = self.pending(created_before)
         mart_customers = self.mart("dim_customers")
         mart_products = self.mart("dim_products")
         if next_keys is None:
@@ -195,6 +192,59 @@ class Mart:
             rejects=load.rejects(resolved),
         )
 
+    def _staging(self, created_before: dt.datetime | None) -> DataFrame:
+        staging = self.table("staging_sales")
+        if created_before is not None:
+            staging = staging.where(F.col("created_at") < F.lit(created_before))
+        return staging
+
+    def last_mark(self) -> tuple[str, int] | None:
+        """(job_id, highest staging id considered) of the latest completed load, if recorded."""
+        if not self.exists("load_manifest"):
+            return None
+        done = (
+            self.table("etl_jobs")
+            .where(F.col("status") == audit.COMPLETED)
+            .groupBy("job_id")
+            .agg(F.max("end_time").alias("_end"))
+        )
+        row = (
+            self.table("load_manifest")
+            .join(done, "job_id")
+            .orderBy(F.col("_end").desc(), F.col("max_staging_id").desc())
+            .select("job_id", "max_staging_id")
+            .first()
+        )
+        return None if row is None else (row["job_id"], int(row["max_staging_id"]))
+
+    def pending(
+        self, created_before: dt.datetime | None = None, mark: tuple[str, int] | None | bool = False
+    ) -> DataFrame:
+        """Staged rows not processed and without a mart fact.
+
+        After a load that recorded its manifest, this reads only staging rows
+        above the highest id that load considered, plus the rows it refused;
+        both filters reach the Parquet scans, so older files are skipped.
+        Without a manifest every staged row is checked against every fact.
+        """
+        staging = self._staging(created_before)
+        if mark is False:
+            mark = self.last_mark()
+        if mark is None:
+            return load.pending(staging, self.mart("fact_sales"))
+        job, top = mark
+        newer_facts = self.mart("fact_sales").where(F.col("staging_id") > top)
+        fresh = load.pending(staging.where(F.col("id") > top), newer_facts)
+        refused = (
+            self.table("load_rejects")
+            .where(F.col("job_id") == job)
+            .select(F.col("id").alias("_refused"))
+        )
+        retried = staging.where(F.col("id") <= top).join(
+            refused, F.col("id") == F.col("_refused"), "left_semi"
+        )
+        return fresh.unionByName(retried)
+
     def load(
         self, as_of: dt.datetime | None = None, created_before: dt.datetime | None = None
     ) -> LoadResult:
@@ -224,11 +274,15 @@ class Mart:
         work = new_work_dir(self.spark, f"load-{job_id}")
         # Fix the pending batch once: later steps read it back instead of
         # recomputing the anti-join against the facts.
-        staging = self.table("staging_sales")
-        if created_before is not None:
-            staging = staging.where(F.col("created_at") < F.lit(created_before))
-        load.pending(staging, self.mart("fact_sales")).write.parquet(f"{work}/pending.parquet")
-        pending_rows = self.spark.read.schema(staging.schema).parquet(f"{work}/pending.parquet")
+        mark = self.last_mark()
+        staging = self._staging(created_before)
+        considered = staging if mark is None else staging.where(F.col("id") > mark[1])
+        top = considered.agg(F.max("id")).first()[0]
+        top = max(int(top) if top is not None else 0, mark[1] if mark else 0)
+        self.pending(created_before, mark).write.parquet(f"{work}/pending.parquet")
+        pending_rows = self.spark.read.schema(schema_of("staging_sales")).parquet(
+            f"{work}/pending.parquet"
+        )
         plan = self.plan_load(job_id, as_of, pending_rows=pending_rows)
         self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
         self.append("dim_products", product_rows(plan.new_products, job_id, as_of))
@@ -247,6 +301,12 @@ class Mart:
         facts = load.build_facts(resolved, job_id, as_of).withColumn("job_id", F.lit(job_id))
         self.append("fact_sales", facts)
         written_facts = self.table("fact_sales").where(F.col("job_id") == job_id)
+        refused = resolved.where(F.col("reject_reason").isNotNull())
+        self.append("load_rejects", refused.select("id", F.lit(job_id).alias("job_id")))
+        self.append(
+            "load_manifest",
+            self.spark.createDataFrame([(top, job_id)], schema_of("load_manifest")),
+        )
         counts = resolved.agg(
             F.count_if(F.col("reject_reason").isNull()).alias("loaded"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

@@ -72,6 +72,10 @@ FEED_LEDGER = (
     "unit_price decimal(18,2), total_amount decimal(18,2), processed boolean, created_at timestamp"
 )
 FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value string"
+# Per completed load: the highest staging id it considered, and the ids it refused.
+# Together they let the next load read only newer rows and those refusals.
+LOAD_MANIFEST = "max_staging_id bigint, job_id string"
+LOAD_REJECTS = "id bigint, job_id string"
 QUALITY_HISTORY = (
     "checked_at timestamp, table_name string, issue_count int, position int, issue string"
 )
@@ -87,7 +91,7 @@ MART_TABLES = {
 }
 
 # Tables written partitioned by the load that produced them.
-JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales")
+JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_manifest", "load_rejects")
 
 ALL_TABLES = {
     **MART_TABLES,
@@ -97,6 +101,8 @@ ALL_TABLES = {
     "feed_ledger": FEED_LEDGER,
     "feed_quarantine": FEED_QUARANTINE,
     "quality_history": QUALITY_HISTORY,
+    "load_manifest": LOAD_MANIFEST,
+    "load_rejects": LOAD_REJECTS,
 }
 
 

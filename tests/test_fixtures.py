@@ -208,3 +208,34 @@ def test_failed_load_leaves_nothing_visible(spark, monkeypatch):
     assert (retry.status, retry.records_processed, retry.errors_count) == ("COMPLETED", 6, 4)
     assert mart.mart("fact_sales").count() == 6
     assert [r.customer_id for r in mart.mart("dim_customers").orderBy("customer_id").collect()] == [1, 2, 3, 4]
+
+
+def test_incremental_pending_equals_full_check(spark):
+    from starmart.operators.load import pending as full_pending
+
+    mart = new_mart(spark)
+    batches = [DIRTY[:4], DIRTY[4:8], DIRTY[8:]]
+    for rows in batches:
+        stage(spark, mart, rows)
+        want = sorted(r.id for r in full_pending(mart.table("staging_sales"), mart.mart("fact_sales")).collect())
+        assert sorted(r.id for r in mart.pending().collect()) == want
+        mart.load(as_of=AS_OF)
+        want = sorted(r.id for r in full_pending(mart.table("staging_sales"), mart.mart("fact_sales")).collect())
+        assert sorted(r.id for r in mart.pending().collect()) == want
+    assert mart.last_mark() is not None
+
+
+def test_monthly_loads_equal_one_load(spark):
+    from starmart.plans.loads import load_by_month, working_copy
+    from tests.support import data_dir
+
+    folder = data_dir("sf0.001")
+    monthly = working_copy(spark, folder)
+    runs = load_by_month(monthly, as_of=AS_OF).orderBy("batch_year", "batch_month").collect()
+    assert all(r.batch_rows == r.loaded + r.rejected for r in runs)
+    single = working_copy(spark, folder)
+    single.load(as_of=AS_OF)
+    columns = ["staging_id", "customer_id", "product_id", "date_key", "total_amount"]
+    a = sorted(tuple(r) for r in monthly.mart("fact_sales").select(*columns).collect())
+    b = sorted(tuple(r) for r in single.mart("fact_sales").select(*columns).collect())
+    assert a == b
