@@ -25,6 +25,21 @@ def integer_buckets(key: str, width: int = DEFAULT_BUCKET_WIDTH) -> dict[str, Co
     return {"_bucket": F.floor(F.col(key) / F.lit(width))}
 
 
+def fitted_width(df: DataFrame, key: str, rows_per_bucket: int = DEFAULT_BUCKET_WIDTH) -> int:
+    """A bucket width giving about ``rows_per_bucket`` rows per bucket on average.
+
+    For dense keys this is ``rows_per_bucket`` itself; for sparse keys it
+    widens the buckets, so that the number of buckets (the rows of the one
+    ordered pass over bucket counts) stays near rows / ``rows_per_bucket``.
+    One small aggregate (min, max, count) is read on the driver.
+    """
+    low, high, rows = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    if not rows:
+        return rows_per_bucket
+    buckets = max(1, -(-rows // rows_per_bucket))
+    return max(rows_per_bucket, -(-(int(high) - int(low) + 1) // buckets))
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str],

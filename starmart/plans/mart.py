@@ -115,11 +115,12 @@ class Mart:
         ``created_at`` defaults to ``as_of`` (the time of the call). Rows are
         not deduplicated. Returns the rows as staged.
         """
-        from starmart.operators.keys import integer_buckets, number_rows
+        from starmart.operators.keys import fitted_width, integer_buckets, number_rows
 
         if "id" not in sales.columns:
             start = next_key(self.table("staging_sales"), "id")
-            sales = number_rows(sales, [order_by], integer_buckets(order_by), "id", start=start)
+            width = fitted_width(sales, order_by)
+            sales = number_rows(sales, [order_by], integer_buckets(order_by, width), "id", start=start)
         if "processed" not in sales.columns:
             sales = sales.withColumn("processed", F.lit(False))
         if "created_at" not in sales.columns:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, parse_sale_date
 from starmart.operators import load
-from starmart.operators.keys import integer_buckets, number_rows
+from starmart.operators.keys import fitted_width, integer_buckets, number_rows
 from starmart.plans.mart import Mart
 from starmart.plans.sql import MART_CTES, date_key_sql, parse_date_sql
 
@@ -154,7 +154,8 @@ FROM staging_sales"""
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every staged row numbered densely in id order over the whole table."""
     staging = Mart(spark, root).table("staging_sales").select("id")
-    return number_rows(staging, ["id"], integer_buckets("id"), "row_no")
+    width = fitted_width(staging, "id")
+    return number_rows(staging, ["id"], integer_buckets("id", width), "row_no")
 
 
 SURROGATE_KEYS_SQL = """SELECT id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS row_no

@@ -56,3 +56,16 @@ def test_report_reads_only_needed_columns(spark):
     df = reports.sales_summary(spark, data_dir("sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<quantity:bigint,total_amount:decimal(18,2),job_id:string>" in plan
+
+
+def test_fitted_width_keeps_buckets_few_for_sparse_keys(spark):
+    from starmart.operators.keys import fitted_width
+
+    sparse = spark.createDataFrame([(i * 10**12,) for i in range(1000)], "id long")
+    width = fitted_width(sparse, "id", rows_per_bucket=100)
+    buckets = sparse.select(F.floor(F.col("id") / width).alias("b")).distinct().count()
+    assert buckets <= 20
+    dense = spark.createDataFrame([(i,) for i in range(1000)], "id long")
+    assert fitted_width(dense, "id", rows_per_bucket=100) == 100
+    got = number_rows(sparse, ["id"], integer_buckets("id", width), "n")
+    assert sorted((r.id, r.n) for r in got.collect()) == [(i * 10**12, i + 1) for i in range(1000)]
