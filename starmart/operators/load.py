@@ -106,27 +106,59 @@ def first_keys(members: DataFrame, dim: dict) -> DataFrame:
     )
 
 
-def lookup_key(rows: DataFrame, members: DataFrame, dim: dict) -> DataFrame:
+# A lookup value held by more than this share of the rows is joined apart.
+HOT_SHARE = 0.001
+
+
+def hot_values(rows: DataFrame, column: str, share: float = HOT_SHARE) -> list:
+    """Values of ``column`` held by more than ``share`` of the rows (at most 1/share).
+
+    One aggregate with map-side combining; only the hot values, a list no
+    longer than 1 / ``share``, reach the driver.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    floor = max(int(total * share), 1)
+    return [r[column] for r in counts.where(F.col("_n") > floor).select(column).collect()]
+
+
+def lookup_key(rows: DataFrame, members: DataFrame, dim: dict, hot: list | None = None) -> DataFrame:
     """Add the dimension's key to each row by its first match; NULL never matches.
 
     The lookup side holds one row per value, so the join never repeats a row.
-    A value that is very frequent on the row side (a guest checkout email)
-    makes one join partition large; adaptive execution splits it.
+    Rows whose value is in ``hot`` (a short list, see ``hot_values``) are
+    joined apart against just those values' keys, broadcast, so a value on a
+    large share of the rows (a guest checkout email) never lands in one join
+    partition; the other rows take a regular join.
     """
     match_col, _ = dim["match"]
     keys = first_keys(members, dim)
-    return rows.join(keys, rows[match_col] == keys["_match"], "left").drop("_match")
+    if not hot:
+        return rows.join(keys, rows[match_col] == keys["_match"], "left").drop("_match")
+    is_hot = F.col(match_col).isin(hot)
+    hot_rows = rows.where(is_hot)
+    cold_rows = rows.where(~is_hot | F.col(match_col).isNull())
+    hot_keys = F.broadcast(keys.where(F.col("_match").isin(hot)))
+    joined_hot = hot_rows.join(hot_keys, hot_rows[match_col] == hot_keys["_match"], "left")
+    joined_cold = cold_rows.join(keys, cold_rows[match_col] == keys["_match"], "left")
+    return joined_hot.unionByName(joined_cold).drop("_match")
 
 
 def resolve(
-    pending_rows: DataFrame, customers: DataFrame, products: DataFrame
+    pending_rows: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    hot: dict[str, list] | None = None,
 ) -> DataFrame:
     """Pending rows with their keys, parsed date and first reject reason (or NULL).
 
     ``customers`` and ``products`` are all members a lookup may use: those of
-    the mart and those the load adds.
+    the mart and those the load adds. ``hot`` maps a lookup column to its hot
+    values (see ``hot_values``).
     """
-    with_keys = lookup_key(lookup_key(pending_rows, customers, CUSTOMER_DIM), products, PRODUCT_DIM)
+    hot = hot or {}
+    with_customer = lookup_key(pending_rows, customers, CUSTOMER_DIM, hot.get("customer_email"))
+    with_keys = lookup_key(with_customer, products, PRODUCT_DIM, hot.get("product_name"))
     parsed = with_keys.withColumn("parsed_date", parse_sale_date(F.col("sale_date")))
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit(REJECT_CUSTOMER))

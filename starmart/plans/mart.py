@@ -179,7 +179,7 @@ class Mart:
         products = mart_products.select("product_id", "product_name").unionByName(
             new_products.select("product_id", "product_name")
         )
-        resolved = load.resolve(pending_rows, customers, products)
+        resolved = load.resolve(pending_rows, customers, products, hot_lookups(pending_rows))
         return LoadPlan(
             job_id=job_id,
             as_of=as_of,
@@ -296,7 +296,7 @@ class Mart:
         products = self.mart("dim_products").select("product_id", "product_name").unionByName(
             written_products.select("product_id", "product_name")
         )
-        resolved = load.resolve(pending_rows, customers, products)
+        resolved = load.resolve(pending_rows, customers, products, hot_lookups(pending_rows))
         resolved.write.parquet(f"{work}/resolved.parquet")
         resolved = self.spark.read.schema(resolved.schema).parquet(f"{work}/resolved.parquet")
         facts = load.build_facts(resolved, job_id, as_of).withColumn("job_id", F.lit(job_id))
@@ -322,6 +322,14 @@ class Mart:
         )
 
 
+def hot_lookups(pending_rows: DataFrame) -> dict[str, list]:
+    """Hot values of the two lookup columns of a pending batch."""
+    return {
+        "customer_email": load.hot_values(pending_rows, "customer_email"),
+        "product_name": load.hot_values(pending_rows, "product_name"),
+    }
+
+
 def customer_rows(new_customers: DataFrame, job_id: str, as_of: dt.datetime) -> DataFrame:
     """dim_customers rows for new members, dated and tagged with the load."""
     day = F.lit(as_of.date()).cast("date")
