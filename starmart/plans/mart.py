@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import audit, load
 from starmart.operators.mart_view import mart_rows
-from starmart.schemas import JOB_PARTITIONED, MART_TABLES, schema_of
+from starmart.schemas import FILE_PARTITIONED, JOB_PARTITIONED, MART_TABLES, schema_of
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table, table_exists, table_path
 
@@ -89,6 +89,8 @@ class Mart:
         writer = ordered.write.mode("append")
         if name in JOB_PARTITIONED:
             writer = writer.partitionBy("job_id")
+        elif name in FILE_PARTITIONED:
+            writer = writer.partitionBy("file_bucket")
         writer.parquet(table_path(self.root, name))
 
     def replace(self, name: str, df: DataFrame) -> None:

@@ -69,9 +69,10 @@ KPI_CSV = "file_name string, line_no int, line string"
 FEED_LEDGER = (
     "file_name string, line_no int, id bigint, customer_name string, customer_email string, "
     "product_name string, category string, sale_date string, quantity bigint, "
-    "unit_price decimal(18,2), total_amount decimal(18,2), processed boolean, created_at timestamp"
+    "unit_price decimal(18,2), total_amount decimal(18,2), processed boolean, created_at timestamp, "
+    "file_bucket int"
 )
-FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value string"
+FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value string, file_bucket int"
 # Per completed load: the highest staging id it considered, and the ids it refused.
 # Together they let the next load read only newer rows and those refusals.
 LOAD_MANIFEST = "max_staging_id bigint, job_id string"
@@ -92,6 +93,10 @@ MART_TABLES = {
 
 # Tables written partitioned by the load that produced them.
 JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_manifest", "load_rejects")
+# Feed bookkeeping, partitioned by a hash bucket of the file name, so a batch
+# of feed files only reads the partitions of its own files.
+FILE_PARTITIONED = ("feed_ledger", "feed_quarantine")
+FILE_BUCKETS = 256
 
 ALL_TABLES = {
     **MART_TABLES,

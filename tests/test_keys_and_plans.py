@@ -69,3 +69,25 @@ def test_fitted_width_keeps_buckets_few_for_sparse_keys(spark):
     assert fitted_width(dense, "id", rows_per_bucket=100) == 100
     got = number_rows(sparse, ["id"], integer_buckets("id", width), "n")
     assert sorted((r.id, r.n) for r in got.collect()) == [(i * 10**12, i + 1) for i in range(1000)]
+
+
+def test_hot_lookup_split_equals_plain_join(spark):
+    from starmart.operators.load import CUSTOMER_DIM, hot_values, lookup_key
+
+    # Made-up rows: one guest email on two thirds of the sales, a NULL email and an unknown one.
+    rows = spark.createDataFrame(
+        [(i, "guest@checkout.example" if i % 3 else f"u{i}@example.com") for i in range(300)]
+        + [(1000, None), (1001, "nobody@example.com")],
+        "id long, customer_email string",
+    )
+    members = spark.createDataFrame(
+        [(7, "guest@checkout.example"), (3, "guest@checkout.example")]
+        + [(100 + i, f"u{i}@example.com") for i in range(0, 300, 3)],
+        "customer_id long, email string",
+    )
+    hot = hot_values(rows, "customer_email", share=0.1)
+    assert hot == ["guest@checkout.example"]
+    split = {tuple(r) for r in lookup_key(rows, members, CUSTOMER_DIM, hot).select("id", "customer_id").collect()}
+    plain = {tuple(r) for r in lookup_key(rows, members, CUSTOMER_DIM).select("id", "customer_id").collect()}
+    assert split == plain and len(split) == 302
+    assert (1, 3) in split and (1000, None) in split and (1001, None) in split
