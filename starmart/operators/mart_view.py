@@ -25,8 +25,3 @@ def mart_rows(table: DataFrame, jobs: DataFrame) -> DataFrame:
     """
     done = completed_jobs(jobs).select(F.col("job_id").alias("_done_job"))
     return table.join(done, table["job_id"] == done["_done_job"], "left_semi")
-
-
-def mart_facts(facts: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Facts of completed loads."""
-    return mart_rows(facts, jobs)

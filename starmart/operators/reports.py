@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
-from starmart.operators.calendar import BROADCAST_DAYS, calendar_days
+from starmart.operators.calendar import BROADCAST_DAYS, in_calendar
 
 MONEY = "decimal(38,2)"
 
@@ -242,8 +242,6 @@ def profit_by_month(facts: DataFrame) -> DataFrame:
 
 def facts_outside_calendar(facts: DataFrame, start, end) -> DataFrame:
     """Facts whose date_key names no day of the calendar from ``start`` to ``end``."""
-    from starmart.operators.calendar import in_calendar
-
     return facts.where(~in_calendar(F.col("date_key"), start, end)).select(
         "sale_id", "staging_id", "date_key", "total_amount"
     )

@@ -19,8 +19,7 @@ from starmart.plans.sql import MART_CTES, date_key_sql, parse_date_sql
 
 def pending_sales(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows the next load must handle, all staging columns unchanged."""
-    mart = Mart(spark, root)
-    return load.pending(mart.table("staging_sales"), mart.mart("fact_sales"))
+    return Mart(spark, root).pending()
 
 
 PENDING_SALES_SQL = f"WITH {MART_CTES} SELECT * FROM pending"

@@ -178,8 +178,6 @@ FROM final GROUP BY 1, 2"""
 
 def load_freshness(spark: SparkSession, root: str) -> DataFrame:
     """How far the mart lags behind staging, in one row."""
-    from starmart.operators.load import pending
-
     mart = Mart(spark, root)
     staging = mart.table("staging_sales")
     last = (
@@ -194,7 +192,7 @@ def load_freshness(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     newest = staging.agg(F.max("created_at").alias("newest_staged"))
-    backlog = pending(staging, mart.mart("fact_sales")).agg(
+    backlog = mart.pending().agg(
         F.count(F.lit(1)).alias("pending_rows"), F.min("created_at").alias("oldest_pending")
     )
     row = side_by_side([last, newest, backlog])
