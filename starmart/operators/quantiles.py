@@ -13,7 +13,8 @@ ranks, and one counting pass checks the new range (a side that missed is
 widened again) and gives the rank of its first value. The distinct values in
 the final ranges, with their counts, are then ranked by a window per range.
 Each pass is a distributed aggregation; only a few numbers per group and
-probability reach the driver.
+probability reach the driver. When every group holds few distinct values,
+Spark's exact ``percentile`` is used directly, its memory then being bounded.
 """
 
 from __future__ import annotations
@@ -150,8 +151,10 @@ def _rank_inside(present: DataFrame, keys: list[str], probs, ranges: list[_Range
         F.max(F.when(_covers("_hi_rank"), F.col("_v"))).alias("_y"),
         F.first("_frac").alias("_frac"),
     )
-    q = F.when(F.col("_x") == F.col("_y"), F.col("_x")).otherwise(
-        F.col("_x") + F.col("_frac") * (F.col("_y") - F.col("_x"))
+    # (1 - f)·x + f·y equals x + f·(y - x) for finite values and, like Spark's
+    # percentile, keeps an infinite end point instead of turning it into NaN.
+    q = F.when((F.col("_x") == F.col("_y")) | (F.col("_frac") == 0), F.col("_x")).otherwise(
+        (F.lit(1.0) - F.col("_frac")) * F.col("_x") + F.col("_frac") * F.col("_y")
     )
     return picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(probs))]
@@ -175,8 +178,16 @@ def exact_quantiles(
     sizes = present.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_m"), F.approx_count_distinct("_v").alias("_d")
     )
+    groups = sizes.collect()
+    if all(g["_d"] <= max_range_values for g in groups):
+        # Every group is small: Spark's exact percentile holds at most
+        # max_range_values distinct values per group, so use it directly.
+        exact = F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs]))
+        return present.groupBy(*keys).agg(exact.alias("_q")).select(
+            *keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]
+        )
     ranges = []
-    for g in sizes.collect():
+    for g in groups:
         for i, p in enumerate(probs):
             lo_rank, hi_rank, frac = _ranks(g["_m"], p)
             ranges.append(

@@ -112,7 +112,8 @@ def test_exact_quantiles_match_numpy(spark, groups, limit):
             h = (len(ordered) - 1) * p
             lo = math.floor(h)
             x, y = ordered[lo], ordered[min(lo + 1, len(ordered) - 1)]
-            want = x if x == y else x + (h - lo) * (y - x)
+            f = h - lo
+            want = x if x == y or f == 0 else (1 - f) * x + f * y
             if math.isnan(want):
                 assert math.isnan(q)
             else:
