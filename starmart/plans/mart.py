@@ -59,19 +59,33 @@ class LoadResult:
 
 
 class Mart:
-    """A star-schema sales mart stored under ``root``."""
+    """A star-schema sales mart stored under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base``, the mart is an overlay: it reads the tables stored under
+    ``base`` (which may be read-only) together with the rows it writes under
+    ``root``, so loads can be tried on top of an existing mart without
+    copying or changing it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
 
     # -- reading ---------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        """A stored table, every row as stored."""
-        return read_table(self.spark, self.root, name)
+        """A stored table, every row as stored (base rows first for an overlay)."""
+        if self.base is None or not table_exists(self.spark, self.base, name):
+            return read_table(self.spark, self.root, name)
+        below = read_table(self.spark, self.base, name)
+        if not table_exists(self.spark, self.root, name):
+            return below
+        return below.unionByName(read_table(self.spark, self.root, name))
 
     def exists(self, name: str) -> bool:
+        if self.base is not None and table_exists(self.spark, self.base, name):
+            return True
         return table_exists(self.spark, self.root, name)
 
     def mart(self, name: str) -> DataFrame:
@@ -108,7 +122,7 @@ class Mart:
             if not self.exists(name):
                 empty = self.spark.createDataFrame([], schema_of(name))
                 self.append(name, empty)
-        return table_summary(self.spark, self.root, list(MART_TABLES))
+        return table_summary(self, list(MART_TABLES))
 
     def stage(self, sales: DataFrame, order_by: str = "id", as_of: dt.datetime | None = None) -> DataFrame:
         """Append sales to staging: the eight business columns plus id, processed, created_at.
@@ -156,13 +170,15 @@ class Mart:
         created_before: dt.datetime | None = None,
         pending_rows: DataFrame | None = None,
         next_keys: tuple[int, int] | None = None,
+        hot: dict[str, list] | None = None,
     ) -> LoadPlan:
         """The frames of the next load, without writing anything.
 
         ``created_before`` limits the load to rows staged before that time.
         ``pending_rows`` replaces the computed pending rows (a load uses it to
         read them back from a written copy). ``next_keys`` gives the first
-        new customer and product keys when they are already known.
+        new customer and product keys when they are already known, and
+        ``hot`` the hot lookup values (see ``hot_lookups``).
         """
         job_id = job_id or str(uuid.uuid4())
         as_of = as_of or utc_now()
@@ -180,7 +196,9 @@ class Mart:
         products = mart_products.select("product_id", "product_name").unionByName(
             new_products.select("product_id", "product_name")
         )
-        resolved = load.resolve(pending_rows, customers, products, hot_lookups(pending_rows))
+        if hot is None:
+            hot = hot_lookups(pending_rows)
+        resolved = load.resolve(pending_rows, customers, products, hot)
         return LoadPlan(
             job_id=job_id,
             as_of=as_of,
@@ -285,7 +303,8 @@ class Mart:
         pending_rows = self.spark.read.schema(schema_of("staging_sales")).parquet(
             f"{work}/pending.parquet"
         )
-        plan = self.plan_load(job_id, as_of, pending_rows=pending_rows)
+        hot = hot_lookups(pending_rows)
+        plan = self.plan_load(job_id, as_of, pending_rows=pending_rows, hot=hot)
         self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
         self.append("dim_products", product_rows(plan.new_products, job_id, as_of))
         # Lookups use the members just written, read back from the job's partition.
@@ -297,7 +316,7 @@ class Mart:
         products = self.mart("dim_products").select("product_id", "product_name").unionByName(
             written_products.select("product_id", "product_name")
         )
-        resolved = load.resolve(pending_rows, customers, products, hot_lookups(pending_rows))
+        resolved = load.resolve(pending_rows, customers, products, hot)
         resolved.write.parquet(f"{work}/resolved.parquet")
         resolved = self.spark.read.schema(resolved.schema).parquet(f"{work}/resolved.parquet")
         facts = load.build_facts(resolved, job_id, as_of).withColumn("job_id", F.lit(job_id))
@@ -369,11 +388,11 @@ def next_key(members: DataFrame, key: str) -> int:
     return int(top or 0) + 1
 
 
-def table_summary(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+def table_summary(mart: Mart, names: list[str]) -> DataFrame:
     """One row per table: table_name, columns (stored order) and row_count."""
     parts = []
     for name in names:
-        df = read_table(spark, root, name)
+        df = mart.table(name)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),
