@@ -22,6 +22,7 @@ Semantics kept from the original application:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,16 +111,27 @@ def first_keys(members: DataFrame, dim: dict) -> DataFrame:
 HOT_SHARE = 0.001
 
 
-def hot_values(rows: DataFrame, column: str, share: float = HOT_SHARE) -> list:
-    """Values of ``column`` held by more than ``share`` of the rows (at most 1/share).
+def hot_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE) -> dict[str, list]:
+    """Per column, the values held by more than ``share`` of the rows (at most 1/share each).
 
-    One aggregate with map-side combining; only the hot values, a list no
-    longer than 1 / ``share``, reach the driver.
+    Two small jobs: the row count, then one aggregate (combined map-side) of
+    all columns' values; only the hot values reach the driver.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    total = rows.count()
     floor = max(int(total * share), 1)
-    return [r[column] for r in counts.where(F.col("_n") > floor).select(column).collect()]
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in columns]
+    )
+    counts = (
+        rows.select(F.inline(cells))
+        .where(F.col("_value").isNotNull())
+        .groupBy("_column", "_value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    hot = {c: [] for c in columns}
+    for r in counts.where(F.col("_n") > floor).collect():
+        hot[r["_column"]].append(r["_value"])
+    return hot
 
 
 def lookup_key(rows: DataFrame, members: DataFrame, dim: dict, hot: list | None = None) -> DataFrame:

@@ -344,10 +344,7 @@ class Mart:
 
 def hot_lookups(pending_rows: DataFrame) -> dict[str, list]:
     """Hot values of the two lookup columns of a pending batch."""
-    return {
-        "customer_email": load.hot_values(pending_rows, "customer_email"),
-        "product_name": load.hot_values(pending_rows, "product_name"),
-    }
+    return load.hot_values(pending_rows, ["customer_email", "product_name"])
 
 
 def customer_rows(new_customers: DataFrame, job_id: str, as_of: dt.datetime) -> DataFrame:

@@ -85,7 +85,7 @@ def test_hot_lookup_split_equals_plain_join(spark):
         + [(100 + i, f"u{i}@example.com") for i in range(0, 300, 3)],
         "customer_id long, email string",
     )
-    hot = hot_values(rows, "customer_email", share=0.1)
+    hot = hot_values(rows, ["customer_email"], share=0.1)["customer_email"]
     assert hot == ["guest@checkout.example"]
     split = {tuple(r) for r in lookup_key(rows, members, CUSTOMER_DIM, hot).select("id", "customer_id").collect()}
     plain = {tuple(r) for r in lookup_key(rows, members, CUSTOMER_DIM).select("id", "customer_id").collect()}
