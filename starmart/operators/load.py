@@ -5,7 +5,7 @@ product pairs the mart has not seen as new dimension members, resolve every
 pending sale's keys, set aside the sales that cannot load with their first
 failing reason, and build fact rows for the rest.
 
-Semantics kept from the original application:
+Semantics:
 
 * Dimensions deduplicate on the whole pair, exact text, NULL equal to NULL;
   pairs with a NULL name are skipped. Members are added even when all their

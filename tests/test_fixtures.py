@@ -20,7 +20,7 @@ SALE_COLUMNS = (
     "sale_date string, quantity long, unit_price decimal(18,2), total_amount decimal(18,2)"
 )
 
-# The five demonstration sales of the original application.
+# Five demonstration sales, made up for the test.
 SEED = [
     (1, "John Smith", "john@email.com", "Laptop Pro", "Electronics", "2024-01-15", 1, D("1299.99"), D("1299.99")),
     (2, "Jane Doe", "jane@email.com", "Wireless Mouse", "Electronics", "2024-01-16", 2, D("29.99"), D("59.98")),
