@@ -54,6 +54,9 @@ def complete_cases(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
 def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, column_name and value (double, NaN made NULL), one row per cell."""
+    if not cols:
+        none = [F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("double").alias("value")]
+        return df.select(*keep, *none).where(F.lit(False))
     cells = F.array(
         *[
             F.struct(
@@ -142,6 +145,12 @@ def _kind(data_type) -> str | None:
 def other_summary(df: DataFrame) -> DataFrame:
     """Per non-numeric column: kind, row_count, missing, boolean counts, date range."""
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, NumericType)]
+    if not fields:
+        return df.sparkSession.createDataFrame(
+            [],
+            "column_name string, kind string, row_count bigint, missing bigint, false_count bigint, "
+            "true_count bigint, min_date date, max_date date",
+        )
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
     for i, f in enumerate(fields):
@@ -295,3 +304,29 @@ def shape(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count")
     )
+
+
+def analyze(df: DataFrame, x: str | None = None, y: str | None = None) -> dict[str, DataFrame]:
+    """The profile of a data set as a dict of DataFrames.
+
+    Always ``shape``, ``numeric_summary`` and ``other_summary``;
+    ``correlation`` when there are at least two numeric columns; and, when
+    the data set has two columns, ``scatter`` for ``x`` and ``y`` (by default
+    its first two columns), plus ``fit`` and ``trend`` when both are numeric.
+    """
+    out = {
+        "shape": shape(df, "data"),
+        "numeric_summary": numeric_summary(df),
+        "other_summary": other_summary(df),
+    }
+    numeric = numeric_columns(df)
+    if len(numeric) >= 2:
+        out["correlation"] = correlation_matrix(df, numeric)
+    if len(df.columns) >= 2:
+        x = x or df.columns[0]
+        y = y or df.columns[1]
+        if x in numeric and y in numeric:
+            out["scatter"] = scatter_points(df, x, y)
+            out["fit"] = linear_fit(df, x, y)
+            out["trend"] = trend_band(df, x, y)
+    return out

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import audit, load
+from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
 from starmart.operators.keys import fitted_width, integer_buckets, number_rows
 from starmart.operators.mart_view import mart_rows
 from starmart.schemas import FILE_PARTITIONED, JOB_PARTITIONED, MART_TABLES, schema_of
@@ -124,6 +125,12 @@ class Mart:
                 self.append(name, empty)
         return table_summary(self, list(MART_TABLES))
 
+    def populate_calendar(self, start=None, end=None) -> DataFrame:
+        """Replace the calendar with the days from ``start`` to ``end`` (default 2023-2024)."""
+        calendar = build_calendar(self.spark, start or DEFAULT_START, end or DEFAULT_END)
+        self.replace("dim_time", calendar)
+        return self.table("dim_time")
+
     def stage(self, sales: DataFrame, order_by: str = "id", as_of: dt.datetime | None = None) -> DataFrame:
         """Append sales to staging: the eight business columns plus id, processed, created_at.
 

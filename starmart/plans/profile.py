@@ -188,22 +188,16 @@ def data_profile(spark: SparkSession, root: str) -> DataFrame:
     """The profile in one call, one row per result line.
 
     Columns: section (shape, numeric_summary, other_summary, correlation,
-    trend), position and record (the line as JSON). The correlation needs two
-    numeric columns; the trend needs both fitted columns numeric.
+    fit, trend) and record (the line as JSON); the scatter points are left
+    out, being one line per row. The
+    correlation needs two numeric columns; the fit and trend of revenue on
+    footfall need both numeric.
     """
-    df = _kpis(spark, root)
-    sections = {
-        "shape": stats.shape(df, PROFILED),
-        "numeric_summary": stats.numeric_summary(df),
-        "other_summary": stats.other_summary(df),
-    }
-    numeric = stats.numeric_columns(df)
-    if len(numeric) >= 2:
-        sections["correlation"] = stats.correlation_matrix(df)
-    if TREND_X in numeric and TREND_Y in numeric:
-        sections["trend"] = stats.linear_fit(df, TREND_X, TREND_Y)
+    sections = stats.analyze(_kpis(spark, root), TREND_X, TREND_Y)
     out = None
     for name, part in sections.items():
+        if name == "scatter":
+            continue
         line = part.select(
             F.lit(name).alias("section"),
             F.to_json(F.struct(*part.columns), {"ignoreNullFields": "false"}).alias("record"),

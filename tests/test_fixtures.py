@@ -49,7 +49,7 @@ DIRTY = [
 def new_mart(spark):
     mart = Mart(spark, new_work_dir(spark, "test-mart"))
     mart.create()
-    mart.replace("dim_time", build_calendar(spark))
+    mart.populate_calendar()
     return mart
 
 

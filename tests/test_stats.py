@@ -129,3 +129,11 @@ def test_approx_quartiles_are_close_in_rank(spark):
     for p, q in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
         ranks = [r + 1 for r, v in enumerate(ordered) if v == q]
         assert ranks and min(abs(r - p * m) for r in ranks) <= 0.01 * m
+
+
+def test_analyze_bundle(data):
+    parts = stats.analyze(data)
+    assert set(parts) == {"shape", "numeric_summary", "other_summary", "correlation", "scatter", "fit", "trend"}
+    assert parts["scatter"].count() == 5
+    text_only = data.select("tag", "flag")
+    assert set(stats.analyze(text_only)) == {"shape", "numeric_summary", "other_summary"}
