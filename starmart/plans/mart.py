@@ -93,6 +93,14 @@ class Mart:
         """Rows of a dimension or fact table that belong to completed loads."""
         return mart_rows(self.table(name), self.table("etl_jobs"))
 
+    def processed_flags(self) -> DataFrame:
+        """Each staged row's id and processed flag: stored as processed, or loaded.
+
+        The stored flag is never rewritten; a row counts as processed once a
+        completed load has written its fact.
+        """
+        return load.processed_flags(self.table("staging_sales"), self.mart("fact_sales"))
+
     def jobs(self) -> DataFrame:
         """Current state of every load run."""
         return audit.job_states(self.table("etl_jobs"))

@@ -93,3 +93,20 @@ def test_running_aggregates_count_lines_once(spark):
     ).awaitTermination()
     counts = {r.file_name: tuple(r)[1:] for r in feed_stream.latest_results(spark, quality, ["file_name"]).collect()}
     assert counts == {"a.csv": (2, 1, 0, 0, 0), "b.csv": (3, 0, 0, 1, 1)}
+
+
+def test_replayed_batch_adds_nothing(spark):
+    from starmart.plans.staging import stage_feed
+
+    mart, _ = fresh(spark)
+    batch = spark.createDataFrame(FILE_A + FILE_B, schema_of("sale_feed"))
+    stage_feed(mart, batch)
+    first = mart.load()
+    # The same micro-batch delivered again after a restart.
+    stage_feed(mart, batch)
+    again = mart.load()
+    assert (first.records_processed, again.records_processed) == (2, 0)
+    assert mart.mart("fact_sales").count() == 2
+    assert mart.table("staging_sales").count() == 3
+    flags = {r.id: r.processed for r in mart.processed_flags().collect()}
+    assert flags == {1: True, 2: False, 3: True}
