@@ -198,7 +198,7 @@ class Mart:
         job_id = job_id or str(uuid.uuid4())
         as_of = as_of or utc_now()
         if pending_rows is None:
-            pending_rows = self.pending(created_before)
+            pending_rows = self.fixed_pending(created_before)
         mart_customers = self.mart("dim_customers")
         mart_products = self.mart("dim_products")
         if next_keys is None:
@@ -280,6 +280,19 @@ class Mart:
         )
         return fresh.unionByName(retried)
 
+    def fixed_pending(
+        self, created_before: dt.datetime | None = None, mark: tuple[str, int] | None | bool = False
+    ) -> DataFrame:
+        """The pending rows written once to a new folder under the shared folder.
+
+        Every later step of a load (or of its preview) reads this table back,
+        so the anti-join that finds pending rows runs once and a lost executor
+        never has to redo it.
+        """
+        path = f"{new_work_dir(self.spark, 'pending')}/pending.parquet"
+        self.pending(created_before, mark).write.parquet(path)
+        return self.spark.read.schema(schema_of("staging_sales")).parquet(path)
+
     def load(
         self, as_of: dt.datetime | None = None, created_before: dt.datetime | None = None
     ) -> LoadResult:
@@ -314,10 +327,7 @@ class Mart:
         considered = staging if mark is None else staging.where(F.col("id") > mark[1])
         top = considered.agg(F.max("id")).first()[0]
         top = max(int(top) if top is not None else 0, mark[1] if mark else 0)
-        self.pending(created_before, mark).write.parquet(f"{work}/pending.parquet")
-        pending_rows = self.spark.read.schema(schema_of("staging_sales")).parquet(
-            f"{work}/pending.parquet"
-        )
+        pending_rows = self.fixed_pending(created_before, mark)
         hot = hot_lookups(pending_rows)
         plan = self.plan_load(job_id, as_of, pending_rows=pending_rows, hot=hot)
         self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
