@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import audit, load
+from starmart.operators import audit, load, reports
 from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
 from starmart.operators.keys import fitted_width, integer_buckets, number_rows
 from starmart.operators.mart_view import mart_rows
@@ -101,6 +101,23 @@ class Mart:
         """
         return load.processed_flags(self.table("staging_sales"), self.mart("fact_sales"))
 
+    def report(self, products: int = 5, customers: int = 10) -> dict[str, DataFrame]:
+        """The four sales reports over the mart, as lazy DataFrames.
+
+        Keys: sales_summary, top_products, monthly_sales (by the stored
+        calendar when it has days, else the default calendar) and top_customers.
+        """
+        facts = self.mart("fact_sales")
+        calendar = self.table("dim_time") if self.exists("dim_time") else None
+        if calendar is None or calendar.isEmpty():
+            calendar = build_calendar(self.spark, DEFAULT_START, DEFAULT_END)
+        return {
+            "sales_summary": reports.sales_summary(facts),
+            "top_products": reports.top_products(facts, self.mart("dim_products"), products),
+            "monthly_sales": reports.monthly_sales(facts, calendar),
+            "top_customers": reports.top_customers(facts, self.mart("dim_customers"), customers),
+        }
+
     def jobs(self) -> DataFrame:
         """Current state of every load run."""
         return audit.job_states(self.table("etl_jobs"))

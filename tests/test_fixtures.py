@@ -96,6 +96,9 @@ def test_seed_sales(spark):
         "John Smith", "Alice Brown", "Bob Johnson", "Charlie Wilson", "Jane Doe"
     ]
     assert got["monthly"] == [(2024, 1, "January", 5, D("2479.92"))]
+    bundle = mart.report()
+    assert set(bundle) == {"sales_summary", "top_products", "monthly_sales", "top_customers"}
+    assert bundle["monthly_sales"].count() == 1 and bundle["top_customers"].count() == 5
     profit = mart.mart("fact_sales").where(F.col("staging_id") == 1).first().profit
     assert profit == D("259.998")
     assert [issue_count(mart, t) for t in ("staging_sales", "dim_customers", "dim_products", "fact_sales")] == [
