@@ -345,6 +345,8 @@ class Mart:
         top = considered.agg(F.max("id")).first()[0]
         top = max(int(top) if top is not None else 0, mark[1] if mark else 0)
         pending_rows = self.fixed_pending(created_before, mark)
+        if mark is not None and pending_rows.where(F.col("id") > mark[1]).isEmpty():
+            return self._repeat_refusals(job_id, mark, top, pending_rows, work)
         hot = hot_lookups(pending_rows)
         plan = self.plan_load(job_id, as_of, pending_rows=pending_rows, hot=hot)
         self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
@@ -365,7 +367,7 @@ class Mart:
         self.append("fact_sales", facts)
         written_facts = self.table("fact_sales").where(F.col("job_id") == job_id)
         refused = resolved.where(F.col("reject_reason").isNotNull())
-        self.append("load_rejects", refused.select("id", F.lit(job_id).alias("job_id")))
+        self.append("load_rejects", refused.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
         self.append(
             "load_manifest",
             self.spark.createDataFrame([(top, job_id)], schema_of("load_manifest")),
@@ -383,6 +385,31 @@ class Mart:
             load.rejects(resolved),
         )
 
+    def _repeat_refusals(
+        self, job_id: str, mark: tuple[str, int], top: int, pending_rows: DataFrame, work: str
+    ) -> LoadResult:
+        """A load when nothing was staged since the last one.
+
+        Its pending rows are then exactly the rows the last load refused, no
+        member can be new, and every row is refused again for the same
+        reason; the refusals are carried over without resolving keys again.
+        """
+        reasons = (
+            self.table("load_rejects")
+            .where(F.col("job_id") == mark[0])
+            .select(F.col("id").alias("_rid"), "reject_reason")
+        )
+        resolved = pending_rows.join(reasons, F.col("id") == F.col("_rid"), "left").drop("_rid")
+        resolved.write.parquet(f"{work}/resolved.parquet")
+        resolved = self.spark.read.schema(resolved.schema).parquet(f"{work}/resolved.parquet")
+        self.append("load_rejects", resolved.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
+        self.append(
+            "load_manifest",
+            self.spark.createDataFrame([(top, job_id)], schema_of("load_manifest")),
+        )
+        facts = self.table("fact_sales").where(F.col("job_id") == job_id)
+        return LoadResult(job_id, audit.COMPLETED, 0, resolved.count(), facts, load.rejects(resolved))
+
 
 def hot_lookups(pending_rows: DataFrame) -> dict[str, list]:
     """Hot values of the two lookup columns of a pending batch."""

@@ -76,7 +76,7 @@ FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value st
 # Per completed load: the highest staging id it considered, and the ids it refused.
 # Together they let the next load read only newer rows and those refusals.
 LOAD_MANIFEST = "max_staging_id bigint, job_id string"
-LOAD_REJECTS = "id bigint, job_id string"
+LOAD_REJECTS = "id bigint, reject_reason string, job_id string"
 QUALITY_HISTORY = (
     "checked_at timestamp, table_name string, issue_count int, position int, issue string"
 )
