@@ -1,0 +1,14 @@
+"""Intermediate tables in the cluster's shared folder, which outlive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starmart.session import new_work_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir`` and read it back."""
+    folder = new_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
