@@ -1,61 +1,26 @@
 """Quantiles of Student's t distribution, for confidence bands.
 
 A fit needs one quantile, computed once on the driver from its number of
-degrees of freedom. The CDF uses the regularised incomplete beta function
-(evaluated by its continued fraction) and the quantile is found by bisection.
+degrees of freedom. With t = sqrt(df) tan(a), the probability between 0 and t
+is a constant times the integral of cos(a) to the power df - 1, which
+Simpson's rule gives; the quantile is found by bisection.
 """
 
 from __future__ import annotations
 
 import math
 
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b) for 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+PANELS = 2_000
 
 
 def t_cdf(t: float, df: float) -> float:
     """P(T <= t) for Student's t with ``df`` degrees of freedom."""
-    tail = 0.5 * incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
-    return 1.0 - tail if t >= 0 else tail
+    end = math.atan(abs(t) / math.sqrt(df))
+    step = end / PANELS
+    weights = (1 if i in (0, PANELS) else 4 if i % 2 else 2 for i in range(PANELS + 1))
+    area = sum(w * math.cos(i * step) ** (df - 1) for i, w in enumerate(weights)) * step / 3
+    constant = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    return 0.5 + math.copysign(constant * area, t)
 
 
 def t_quantile(p: float, df: float) -> float:
@@ -67,12 +32,12 @@ def t_quantile(p: float, df: float) -> float:
     lo, hi = 0.0, 1.0
     while t_cdf(hi, df) < p:
         hi *= 2.0
-    for _ in range(200):
+    for _ in range(60):
         mid = (lo + hi) / 2.0
         if t_cdf(mid, df) < p:
             lo = mid
         else:
             hi = mid
-        if hi - lo < 1e-13 * max(1.0, hi):
+        if hi - lo < 1e-12 * max(1.0, hi):
             break
     return (lo + hi) / 2.0

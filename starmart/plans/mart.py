@@ -25,6 +25,10 @@ from starmart.session import new_work_dir
 from starmart.sources.tables import read_table, table_exists, table_path
 
 
+#: Tables written whole, which hide the table of the same name below an overlay.
+REPLACED_TABLES = ("dim_time",)
+
+
 def utc_now() -> dt.datetime:
     """The current time in UTC, without microseconds beyond Spark's precision."""
     return dt.datetime.now(dt.timezone.utc)
@@ -76,8 +80,12 @@ class Mart:
     # -- reading ---------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        """A stored table, every row as stored (base rows first for an overlay)."""
-        if self.base is None or not table_exists(self.spark, self.base, name):
+        """A stored table, every row as stored (base rows first for an overlay).
+
+        An overlay's own calendar hides the one below it, as it replaces it.
+        """
+        alone = self.base is None or not table_exists(self.spark, self.base, name)
+        if alone or (name in REPLACED_TABLES and table_exists(self.spark, self.root, name)):
             return read_table(self.spark, self.root, name)
         below = read_table(self.spark, self.base, name)
         if not table_exists(self.spark, self.root, name):
@@ -135,7 +143,9 @@ class Mart:
         writer.parquet(table_path(self.root, name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table's contents (used for the calendar)."""
+        """Replace the contents of the calendar; other tables only grow."""
+        if name not in REPLACED_TABLES:
+            raise ValueError(f"{name} is append-only")
         ordered = df.select(*schema_of(name).fieldNames())
         ordered.write.mode("overwrite").parquet(table_path(self.root, name))
 
@@ -159,15 +169,26 @@ class Mart:
     def stage(self, sales: DataFrame, order_by: str = "id", as_of: dt.datetime | None = None) -> DataFrame:
         """Append sales to staging: the eight business columns plus id, processed, created_at.
 
-        When ``sales`` has no ``id``, ids continue from the largest staging id
-        in order of ``order_by``, a unique integer column of ``sales``.
+        When ``sales`` has no ``id``, ids continue from the largest one in use,
+        in order of ``order_by`` if that is a unique integer column of
+        ``sales``, else in any order. Given ids must be new and unique.
         ``created_at`` defaults to ``as_of`` (the time of the call). Rows are
         not deduplicated. Returns the rows as staged.
         """
         if "id" not in sales.columns:
-            start = next_key(self.table("staging_sales"), "id")
+            if order_by not in sales.columns:
+                # Written first, so that every later read sees the same row numbers.
+                order_by, path = "_row", f"{new_work_dir(self.spark, 'stage')}/sales.parquet"
+                sales.withColumn(order_by, F.monotonically_increasing_id()).write.parquet(path)
+                sales = self.spark.read.parquet(path)
             width = fitted_width(sales, order_by)
-            sales = number_rows(sales, [order_by], integer_buckets(order_by, width), "id", start=start)
+            sales = number_rows(sales, [order_by], integer_buckets(order_by, width), "id", start=self.next_staging_id())
+        else:
+            given = sales.select(F.col("id").cast("bigint").alias("id"))
+            if not given.groupBy("id").count().where("count > 1 or id is null").isEmpty():
+                raise ValueError("staging ids must be unique and not null")
+            if not given.join(self.staging_ids(), "id", "left_semi").isEmpty():
+                raise ValueError("some staging ids are already in use")
         if "processed" not in sales.columns:
             sales = sales.withColumn("processed", F.lit(False))
         if "created_at" not in sales.columns:
@@ -178,6 +199,15 @@ class Mart:
         self.append("staging_sales", typed)
         return typed
 
+    def staging_ids(self) -> DataFrame:
+        """Every staging id given out: staged, or kept in the feed ledger for staging."""
+        ids = self.table("staging_sales").select("id")
+        return ids.union(self.table("feed_ledger").select("id")) if self.exists("feed_ledger") else ids
+
+    def next_staging_id(self) -> int:
+        """The largest staging id given out + 1."""
+        return next_key(self.staging_ids(), "id")
+
     def copy_from(self, source_root: str, names: list[str] | None = None) -> None:
         """Append the tables stored under ``source_root`` into this mart.
 
@@ -215,7 +245,7 @@ class Mart:
         job_id = job_id or str(uuid.uuid4())
         as_of = as_of or utc_now()
         if pending_rows is None:
-            pending_rows = self.fixed_pending(created_before)
+            pending_rows = self.pending(created_before)
         mart_customers = self.mart("dim_customers")
         mart_products = self.mart("dim_products")
         if next_keys is None:
@@ -250,64 +280,23 @@ class Mart:
             staging = staging.where(F.col("created_at") < F.lit(created_before))
         return staging
 
-    def last_mark(self) -> tuple[str, int] | None:
-        """(job_id, highest staging id considered) of the latest completed load, if recorded."""
-        if not self.exists("load_manifest"):
-            return None
-        done = (
-            self.table("etl_jobs")
-            .where(F.col("status") == audit.COMPLETED)
-            .groupBy("job_id")
-            .agg(F.max("end_time").alias("_end"))
-        )
-        row = (
-            self.table("load_manifest")
-            .join(done, "job_id")
-            .orderBy(F.col("_end").desc(), F.col("max_staging_id").desc())
-            .select("job_id", "max_staging_id")
-            .first()
-        )
-        return None if row is None else (row["job_id"], int(row["max_staging_id"]))
+    def pending(self, created_before: dt.datetime | None = None) -> DataFrame:
+        """Staged rows not processed and without a fact in the mart.
 
-    def pending(
-        self, created_before: dt.datetime | None = None, mark: tuple[str, int] | None | bool = False
-    ) -> DataFrame:
-        """Staged rows not processed and without a mart fact.
-
-        After a load that recorded its manifest, this reads only staging rows
-        above the highest id that load considered, plus the rows it refused;
-        both filters reach the Parquet scans, so older files are skipped.
-        Without a manifest every staged row is checked against every fact.
+        Every staged row is checked, whatever its id or staging time, so
+        backfills and rows left by a load with a cut-off date are never missed.
+        Only the processed flag and the facts' staging ids are read for it.
         """
-        staging = self._staging(created_before)
-        if mark is False:
-            mark = self.last_mark()
-        if mark is None:
-            return load.pending(staging, self.mart("fact_sales"))
-        job, top = mark
-        newer_facts = self.mart("fact_sales").where(F.col("staging_id") > top)
-        fresh = load.pending(staging.where(F.col("id") > top), newer_facts)
-        refused = (
-            self.table("load_rejects")
-            .where(F.col("job_id") == job)
-            .select(F.col("id").alias("_refused"))
-        )
-        retried = staging.where(F.col("id") <= top).join(
-            refused, F.col("id") == F.col("_refused"), "left_semi"
-        )
-        return fresh.unionByName(retried)
+        return load.pending(self._staging(created_before), self.mart("fact_sales"))
 
-    def fixed_pending(
-        self, created_before: dt.datetime | None = None, mark: tuple[str, int] | None | bool = False
-    ) -> DataFrame:
+    def fixed_pending(self, created_before: dt.datetime | None = None) -> DataFrame:
         """The pending rows written once to a new folder under the shared folder.
 
-        Every later step of a load (or of its preview) reads this table back,
-        so the anti-join that finds pending rows runs once and a lost executor
-        never has to redo it.
+        Every later step of a load reads this table back, so the anti-join
+        that finds pending rows runs once and a lost executor never has to redo it.
         """
         path = f"{new_work_dir(self.spark, 'pending')}/pending.parquet"
-        self.pending(created_before, mark).write.parquet(path)
+        self.pending(created_before).write.parquet(path)
         return self.spark.read.schema(schema_of("staging_sales")).parquet(path)
 
     def load(
@@ -337,16 +326,7 @@ class Mart:
         self, job_id: str, as_of: dt.datetime, created_before: dt.datetime | None
     ) -> LoadResult:
         work = new_work_dir(self.spark, f"load-{job_id}")
-        # Fix the pending batch once: later steps read it back instead of
-        # recomputing the anti-join against the facts.
-        mark = self.last_mark()
-        staging = self._staging(created_before)
-        considered = staging if mark is None else staging.where(F.col("id") > mark[1])
-        top = considered.agg(F.max("id")).first()[0]
-        top = max(int(top) if top is not None else 0, mark[1] if mark else 0)
-        pending_rows = self.fixed_pending(created_before, mark)
-        if mark is not None and pending_rows.where(F.col("id") > mark[1]).isEmpty():
-            return self._repeat_refusals(job_id, mark, top, pending_rows, work)
+        pending_rows = self.fixed_pending(created_before)
         hot = hot_lookups(pending_rows)
         plan = self.plan_load(job_id, as_of, pending_rows=pending_rows, hot=hot)
         self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
@@ -368,10 +348,6 @@ class Mart:
         written_facts = self.table("fact_sales").where(F.col("job_id") == job_id)
         refused = resolved.where(F.col("reject_reason").isNotNull())
         self.append("load_rejects", refused.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
-        self.append(
-            "load_manifest",
-            self.spark.createDataFrame([(top, job_id)], schema_of("load_manifest")),
-        )
         counts = resolved.agg(
             F.count_if(F.col("reject_reason").isNull()).alias("loaded"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
@@ -385,31 +361,6 @@ class Mart:
             load.rejects(resolved),
         )
 
-    def _repeat_refusals(
-        self, job_id: str, mark: tuple[str, int], top: int, pending_rows: DataFrame, work: str
-    ) -> LoadResult:
-        """A load when nothing was staged since the last one.
-
-        Its pending rows are then exactly the rows the last load refused, no
-        member can be new, and every row is refused again for the same
-        reason; the refusals are carried over without resolving keys again.
-        """
-        reasons = (
-            self.table("load_rejects")
-            .where(F.col("job_id") == mark[0])
-            .select(F.col("id").alias("_rid"), "reject_reason")
-        )
-        resolved = pending_rows.join(reasons, F.col("id") == F.col("_rid"), "left").drop("_rid")
-        resolved.write.parquet(f"{work}/resolved.parquet")
-        resolved = self.spark.read.schema(resolved.schema).parquet(f"{work}/resolved.parquet")
-        self.append("load_rejects", resolved.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
-        self.append(
-            "load_manifest",
-            self.spark.createDataFrame([(top, job_id)], schema_of("load_manifest")),
-        )
-        facts = self.table("fact_sales").where(F.col("job_id") == job_id)
-        return LoadResult(job_id, audit.COMPLETED, 0, resolved.count(), facts, load.rejects(resolved))
-
 
 def hot_lookups(pending_rows: DataFrame) -> dict[str, list]:
     """Hot values of the two lookup columns of a pending batch."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.operators import stats
 from starmart.schemas import fields_of
 from starmart.sources.csv_lines import parse_kpi_lines
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_table, table_path
 
 PROFILED = "store_kpis"
 TREND_X = "footfall"
@@ -32,8 +32,8 @@ DATASET_SHAPE_SQL = "SELECT 'store_kpis' AS table_name, count(*) AS row_count, 1
 
 
 def numeric_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The numeric columns statistics are computed on."""
-    return stats.numeric_column_info(spark, _kpis(spark, root))
+    """The numeric columns of the data set, by the types its files hold."""
+    return stats.numeric_column_info(spark, spark.read.parquet(table_path(root, PROFILED)))
 
 
 def complete_cases(spark: SparkSession, root: str) -> DataFrame:

@@ -73,9 +73,6 @@ FEED_LEDGER = (
     "file_bucket int"
 )
 FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value string, file_bucket int"
-# Per completed load: the highest staging id it considered, and the ids it refused.
-# Together they let the next load read only newer rows and those refusals.
-LOAD_MANIFEST = "max_staging_id bigint, job_id string"
 LOAD_REJECTS = "id bigint, reject_reason string, job_id string"
 QUALITY_HISTORY = (
     "checked_at timestamp, table_name string, issue_count int, position int, issue string"
@@ -92,7 +89,7 @@ MART_TABLES = {
 }
 
 # Tables written partitioned by the load that produced them.
-JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_manifest", "load_rejects")
+JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_rejects")
 # Feed bookkeeping, partitioned by a hash bucket of the file name, so a batch
 # of feed files only reads the partitions of its own files.
 FILE_PARTITIONED = ("feed_ledger", "feed_quarantine")
@@ -106,7 +103,6 @@ ALL_TABLES = {
     "feed_ledger": FEED_LEDGER,
     "feed_quarantine": FEED_QUARANTINE,
     "quality_history": QUALITY_HISTORY,
-    "load_manifest": LOAD_MANIFEST,
     "load_rejects": LOAD_REJECTS,
 }
 

@@ -26,13 +26,15 @@ KPI_COLUMNS = (
     ("remark", "string"),
 )
 
-# One field: quoted (doubled quotes inside) or unquoted without quotes or commas.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# One field after its comma: quoted (doubled quotes inside) or unquoted without quotes or
+# commas. A comma is put before each line, so the first field has one too. Nothing is ever
+# matched a second way, so long fields need no deep stack.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+FIELD_PATTERN = rf",({_FIELD})"
+LINE_PATTERN = rf"^(?:,(?:{_FIELD}))++\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _typed(text: Column, type_name: str) -> Column:
@@ -53,12 +55,12 @@ def _typed(text: Column, type_name: str) -> Column:
 def split_fields(lines: DataFrame) -> DataFrame:
     """Data lines with ``_ok`` (well-formed quoting) and ``_fields`` (raw values or NULL)."""
     body = lines.where(F.col("line_no") > 1).withColumn(
-        "_line", F.regexp_replace("line", "\r$", "")
+        "_line", F.concat(F.lit(","), F.regexp_replace("line", "\r\\z", ""))
     )
     raw = F.regexp_extract_all(F.col("_line"), F.lit(FIELD_PATTERN), 1)
     fields = F.transform(
         raw,
-        lambda f: F.when((f == "NA") | (f == ""), F.lit(None).cast("string")).otherwise(
+        lambda f: F.when(f.isin("NA", "", '""'), F.lit(None).cast("string")).otherwise(
             F.when(
                 f.startswith('"'),
                 F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),

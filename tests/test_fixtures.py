@@ -20,13 +20,13 @@ SALE_COLUMNS = (
     "sale_date string, quantity long, unit_price decimal(18,2), total_amount decimal(18,2)"
 )
 
-# Five demonstration sales, made up for the test.
+# Five sales made up for this test.
 SEED = [
-    (1, "John Smith", "john@email.com", "Laptop Pro", "Electronics", "2024-01-15", 1, D("1299.99"), D("1299.99")),
-    (2, "Jane Doe", "jane@email.com", "Wireless Mouse", "Electronics", "2024-01-16", 2, D("29.99"), D("59.98")),
-    (3, "Bob Johnson", "bob@email.com", "Office Chair", "Furniture", "2024-01-17", 1, D("199.99"), D("199.99")),
-    (4, "Alice Brown", "alice@email.com", "Smartphone", "Electronics", "2024-01-18", 1, D("799.99"), D("799.99")),
-    (5, "Charlie Wilson", "charlie@email.com", "Desk Lamp", "Furniture", "2024-01-19", 3, D("39.99"), D("119.97")),
+    (1, "Mira Okafor", "mira@example.com", "Trail Tent", "Outdoor", "2024-01-08", 2, D("89.50"), D("179.00")),
+    (2, "Tomas Lindqvist", "tomas@example.com", "Camp Stove", "Outdoor", "2024-01-11", 1, D("54.25"), D("54.25")),
+    (3, "Priya Nair", "priya@example.com", "Oak Shelf", "Home", "2024-01-20", 3, D("42.00"), D("126.00")),
+    (4, "Hana Kimura", "hana@example.com", "Rain Jacket", "Outdoor", "2024-01-23", 1, D("118.40"), D("118.40")),
+    (5, "Luis Ferrer", "luis@example.com", "Wool Rug", "Home", "2024-01-30", 4, D("31.10"), D("124.40")),
 ]
 
 # Made-up dirty sales: NULLs, a duplicate, an unknown email, a bad date, a date outside
@@ -88,19 +88,19 @@ def test_seed_sales(spark):
     result = mart.load(as_of=AS_OF)
     assert (result.status, result.records_processed, result.errors_count) == ("COMPLETED", 5, 0)
     got = report(mart)
-    assert tuple(got["summary"]) == (5, D("2479.92"), pytest.approx(495.984), 8)
+    assert tuple(got["summary"]) == (5, D("602.05"), pytest.approx(120.41), 11)
     assert [p[0] for p in got["top_products"]] == [
-        "Laptop Pro", "Smartphone", "Office Chair", "Desk Lamp", "Wireless Mouse"
+        "Trail Tent", "Oak Shelf", "Wool Rug", "Rain Jacket", "Camp Stove"
     ]
     assert [c[0] for c in got["top_customers"]] == [
-        "John Smith", "Alice Brown", "Bob Johnson", "Charlie Wilson", "Jane Doe"
+        "Mira Okafor", "Priya Nair", "Luis Ferrer", "Hana Kimura", "Tomas Lindqvist"
     ]
-    assert got["monthly"] == [(2024, 1, "January", 5, D("2479.92"))]
+    assert got["monthly"] == [(2024, 1, "January", 5, D("602.05"))]
     bundle = mart.report()
     assert set(bundle) == {"sales_summary", "top_products", "monthly_sales", "top_customers"}
     assert bundle["monthly_sales"].count() == 1 and bundle["top_customers"].count() == 5
     profit = mart.mart("fact_sales").where(F.col("staging_id") == 1).first().profit
-    assert profit == D("259.998")
+    assert profit == D("35.800")
     assert [issue_count(mart, t) for t in ("staging_sales", "dim_customers", "dim_products", "fact_sales")] == [
         0, 3, 3, 0
     ]
@@ -108,7 +108,7 @@ def test_seed_sales(spark):
     stage(spark, mart, [(r[0] + 5, *r[1:]) for r in SEED])
     mart.load(as_of=AS_OF)
     summary = reports.sales_summary(mart.mart("fact_sales")).first()
-    assert (summary.total_sales, summary.total_revenue) == (10, D("4959.84"))
+    assert (summary.total_sales, summary.total_revenue) == (10, D("1204.10"))
     dups = quality_report(mart.table("staging_sales"), "staging_sales", DUPLICATE_KEYS).first()
     assert dups.duplicate_checks["potential_duplicates"] == 5
     assert mart.mart("dim_customers").count() == 5
@@ -225,7 +225,6 @@ def test_incremental_pending_equals_full_check(spark):
         mart.load(as_of=AS_OF)
         want = sorted(r.id for r in full_pending(mart.table("staging_sales"), mart.mart("fact_sales")).collect())
         assert sorted(r.id for r in mart.pending().collect()) == want
-    assert mart.last_mark() is not None
 
 
 def test_monthly_loads_equal_one_load(spark):
@@ -242,3 +241,76 @@ def test_monthly_loads_equal_one_load(spark):
     a = sorted(tuple(r) for r in monthly.mart("fact_sales").select(*columns).collect())
     b = sorted(tuple(r) for r in single.mart("fact_sales").select(*columns).collect())
     assert a == b
+
+
+def pending_ids(mart):
+    return sorted(r.id for r in mart.pending().collect())
+
+
+def test_late_and_backfilled_rows_stay_pending(spark):
+    mart = new_mart(spark)
+    december = dt.datetime(2023, 12, 5, tzinfo=dt.timezone.utc)
+    november = dt.datetime(2023, 11, 5, tzinfo=dt.timezone.utc)
+    sales = [(r[0] + 10, *r[1:]) for r in SEED]
+    mart.stage(spark.createDataFrame(sales[:1], SALE_COLUMNS), as_of=december)
+    mart.stage(spark.createDataFrame(sales[1:2], SALE_COLUMNS), as_of=november)
+    mart.load(as_of=AS_OF, created_before=december)
+    assert pending_ids(mart) == [11]
+    mart.stage(spark.createDataFrame([(3, *SEED[2][1:])], SALE_COLUMNS), as_of=december)
+    assert pending_ids(mart) == [3, 11]
+    assert mart.load(as_of=AS_OF).records_processed == 2 and pending_ids(mart) == []
+
+
+def test_staging_business_columns_and_id_checks(spark):
+    mart = new_mart(spark)
+    plain = spark.createDataFrame(SEED, SALE_COLUMNS).drop("id")
+    assert sorted(r.id for r in mart.stage(plain).collect()) == [1, 2, 3, 4, 5]
+    with pytest.raises(ValueError, match="in use"):
+        stage(spark, mart, SEED[:1])
+    with pytest.raises(ValueError, match="unique"):
+        stage(spark, mart, [(9, *SEED[0][1:]), (9, *SEED[1][1:])])
+
+
+def test_replaced_calendar_hides_the_base(spark):
+    base = new_mart(spark)
+    overlay = Mart(spark, new_work_dir(spark, "test-mart"), base=base.root)
+    assert overlay.populate_calendar().count() == 731
+    with pytest.raises(ValueError):
+        overlay.replace("fact_sales", base.table("fact_sales"))
+
+
+def test_quality_history_grows_and_survives_a_damaged_table(spark, tmp_path):
+    from starmart.plans.quality import quality_history
+
+    mart = new_mart(spark)
+    folder = tmp_path / "broken" / "dim_products.parquet"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("not a Parquet file, made up for the test")
+    broken, history = str(tmp_path / "broken"), new_work_dir(spark, "history")
+    first, second = AS_OF, AS_OF + dt.timedelta(days=1)
+    found = {r.table_name: r.issue for r in quality_history(spark, broken, first, history).collect()}
+    assert set(found) == {"staging_sales", "dim_customers", "dim_products", "fact_sales"}
+    assert all(issue.startswith("Error") for issue in found.values())
+    assert quality_history(spark, broken, first, history).count() == 0
+    assert quality_history(spark, broken, second, history).count() == 4
+    assert Mart(spark, history).table("quality_history").count() == 8
+
+
+def test_csv_lines_with_empty_quoted_and_very_long_fields(spark):
+    from starmart.sources.csv_lines import parse_kpi_lines
+
+    lines = [
+        ",2024-01-02,1,2,3.5,TRUE,ok",
+        'S1,2024-01-02,,"",3.5,TRUE,',
+        'S2,2024-01-02,1,2,3.5,TRUE,"say ""hi"", ' + "x" * 100_000 + '"\r',
+        "S3,2024-01-02,1,2",
+        'S4,2024-01-02,1,2,3.5,TRUE,"open',
+    ]
+    df = spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    rows, quarantine = parse_kpi_lines(df)
+    got = {r.line_no: r for r in rows.collect()}
+    assert sorted(got) == [2, 3, 4]
+    assert got[2].store_code is None and got[2].footfall == 1 and got[2].remark == "ok"
+    assert got[3].footfall is None and got[3].orders is None and got[3].remark is None
+    assert got[4].remark == 'say "hi", ' + "x" * 100_000
+    assert {r.line_no: r.reason for r in quarantine.collect()} == {5: "4 fields", 6: "bad quoting"}

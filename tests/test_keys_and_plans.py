@@ -47,9 +47,7 @@ def test_plans_use_no_python_udfs(spark):
 
 def test_pending_scan_pushes_the_flag_filter(spark):
     plan = _plan(next_load.pending_sales(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(processed), Not(EqualTo(processed,true))]" in plan or (
-        "processed" in plan and "PushedFilters" in plan
-    )
+    assert "PushedFilters: [IsNotNull(processed), Not(EqualTo(processed,true))]" in plan
 
 
 def test_report_reads_only_needed_columns(spark):
