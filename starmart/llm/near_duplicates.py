@@ -26,7 +26,7 @@ from starmart.llm.shingles import mix, shingles, word_hashes
 from starmart.llm.stored import stored
 from starmart.sources.tables import read_table
 
-MINIMA = 512
+MINIMA = 768
 LOW_BITS = 4
 SIGNATURE = MINIMA * LOW_BITS // 64
 BANDED = 128
