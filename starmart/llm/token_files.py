@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmart.llm.pieces import WORD, PieceTable, special_pattern, tokenizer
+from starmart.llm.pieces import WORD, PieceTable, tokenizer
 from starmart.llm.simple8b import pack, unpack
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
@@ -41,12 +41,13 @@ def write_token_files(docs: DataFrame, path: str, folder: str, end_id: int = END
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special, encode, shard = special_pattern(path), tokenizer(path), TaskContext.get().partitionId()
+        encode, shard = tokenizer(path), TaskContext.get().partitionId()
+        specials = [t.content for t in encode.get_added_tokens_decoder().values()]
         table = PieceTable(lambda word: array("I", encode.encode(word, add_special_tokens=False).ids).tobytes())
         end = array("I", [end_id]).tobytes()
 
         def ids(text: str) -> bytes:
-            if special and special.search(text):
+            if any(name in text for name in specials):
                 return array("I", encode.encode(text, add_special_tokens=False).ids).tobytes()
             odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
             return b"".join(map(table.__getitem__, WORD.findall(text) if odd else text.split()))
