@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,26 @@ BLOCK = pa.schema([
 ])
 
 
+@lru_cache(maxsize=2)
+def word_table(path: str) -> PieceTable:
+    """Ids of words as little-endian 32-bit integers, kept for all tasks of a Python process.
+
+    Where the tokenizer only lowers the case of plain letters and does not
+    split them, words of such letters go straight to its merges.
+    """
+    encode = tokenizer(path)
+    merge, lower = encode.model.tokenize, ascii_letters.lower()
+    normal = encode.normalizer.normalize_str(ascii_letters) if encode.normalizer else ascii_letters
+    direct = normal == lower and [p for p, _ in encode.pre_tokenizer.pre_tokenize_str(lower)] == [lower]
+
+    def ids(word: str) -> bytes:
+        if direct and word.isascii() and word.isalpha():
+            return array("I", [t.id for t in merge(word.lower())]).tobytes()
+        return array("I", encode.encode(word, add_special_tokens=False).ids).tobytes()
+
+    return PieceTable(ids)
+
+
 def write_token_files(docs: DataFrame, path: str, folder: str, end_id: int = END_ID) -> None:
     """Encode ``text`` of all documents and write the ids, in ``doc_id`` order, to ``folder``.
 
@@ -43,8 +65,7 @@ def write_token_files(docs: DataFrame, path: str, folder: str, end_id: int = END
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = tokenizer(path), TaskContext.get().partitionId()
         specials = [t.content for t in encode.get_added_tokens_decoder().values()]
-        table = PieceTable(lambda word: array("I", encode.encode(word, add_special_tokens=False).ids).tobytes())
-        end = array("I", [end_id]).tobytes()
+        table, end = word_table(path), array("I", [end_id]).tobytes()
 
         def ids(text: str) -> bytes:
             if any(name in text for name in specials):
