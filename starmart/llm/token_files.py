@@ -102,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds the ids as little-endian unsigned 32-bit integers. ``start``
     counts the ids of all documents before this one: those before it in its
     block, before the block in its file and in earlier files. Only the totals
-    of the files, one per write task, are added up in one place.
+    of the files, one per write task, are added up in one place and broadcast.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     totals = blocks.groupBy("shard").agg(F.sum("n_ids").alias("total"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    return blocks.join(before, "shard").mapInArrow(decode, "doc_id long, start long, ids binary")
+    return blocks.join(F.broadcast(before), "shard").mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
