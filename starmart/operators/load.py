@@ -38,15 +38,17 @@ REJECT_CUSTOMER = "customer"
 REJECT_PRODUCT = "product"
 REJECT_DATE = "date"
 
-# Each dimension: staging columns of its pair, the dimension's own column names
+# Each dimension: its table, the staging columns of its pair, the dimension's own column names
 # for them, its surrogate key, and the staging column the lookup matches on.
 CUSTOMER_DIM = {
+    "table": "dim_customers",
     "pair": ("customer_name", "customer_email"),
     "columns": ("customer_name", "email"),
     "key": "customer_id",
     "match": ("customer_email", "email"),
 }
 PRODUCT_DIM = {
+    "table": "dim_products",
     "pair": ("product_name", "category"),
     "columns": ("product_name", "category"),
     "key": "product_id",
@@ -107,53 +109,46 @@ def first_keys(members: DataFrame, dim: dict) -> DataFrame:
     )
 
 
-# A lookup value held by more than this share of the rows is joined apart.
+# A lookup value held by more than this share of the rows is looked up apart.
 HOT_SHARE = 0.001
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE) -> dict[str, list]:
-    """Per column, the values held by more than ``share`` of the rows (at most 1/share each).
+    """Per column, the values held by more than about ``share`` of the rows.
 
-    Two small jobs: the row count, then one aggregate (combined map-side) of
-    all columns' values; only the hot values reach the driver.
+    One aggregate with a fixed-size sketch per column; at most ``1 / share``
+    values each reach the driver. Which values are found changes how a lookup
+    runs, never its result.
     """
-    total = rows.count()
-    floor = max(int(total * share), 1)
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in columns]
-    )
-    counts = (
-        rows.select(F.inline(cells))
-        .where(F.col("_value").isNotNull())
-        .groupBy("_column", "_value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    hot = {c: [] for c in columns}
-    for r in counts.where(F.col("_n") > floor).collect():
-        hot[r["_column"]].append(r["_value"])
-    return hot
+    most = int(1 / share)
+    tops = [F.expr(f"approx_top_k({c}, {most}, {max(10 * most, 10_000)})").alias(c) for c in columns]
+    found = rows.agg(F.count(F.lit(1)).alias("_rows"), *tops).first()
+    floor = max(found["_rows"] * share, 1)
+    return {c: [top["item"] for top in found[c] or [] if top["item"] is not None and top["count"] > floor] for c in columns}
 
 
 def lookup_key(rows: DataFrame, members: DataFrame, dim: dict, hot: list | None = None) -> DataFrame:
     """Add the dimension's key to each row by its first match; NULL never matches.
 
-    The lookup side holds one row per value, so the join never repeats a row.
-    Rows whose value is in ``hot`` (a short list, see ``hot_values``) are
-    joined apart against just those values' keys, broadcast, so a value on a
-    large share of the rows (a guest checkout email) never lands in one join
-    partition; the other rows take a regular join.
+    ``rows`` needs a unique ``id``. The lookup side holds one row per value, so
+    no join repeats a row. Values in ``hot`` (a short list, see ``hot_values``)
+    get their keys from a broadcast of just those values. In the regular join
+    these rows and those with a NULL are spread by their id, so a value on a
+    large share of the rows (a guest checkout email) never fills one partition.
     """
     match_col, _ = dim["match"]
+    key = dim["key"]
+    value = F.col(match_col)
     keys = first_keys(members, dim)
-    if not hot:
-        return rows.join(keys, rows[match_col] == keys["_match"], "left").drop("_match")
-    is_hot = F.col(match_col).isin(hot)
-    hot_rows = rows.where(is_hot)
-    cold_rows = rows.where(~is_hot | F.col(match_col).isNull())
-    hot_keys = F.broadcast(keys.where(F.col("_match").isin(hot)))
-    joined_hot = hot_rows.join(hot_keys, hot_rows[match_col] == hot_keys["_match"], "left")
-    joined_cold = cold_rows.join(keys, cold_rows[match_col] == keys["_match"], "left")
-    return joined_hot.unionByName(joined_cold).drop("_match")
+    apart, hot_key = value.isNull(), F.lit(None).cast("bigint")
+    if hot:
+        hot_keys = keys.where(F.col("_match").isin(hot)).select(F.col("_match").alias("_hot"), F.col(key).alias("_hot_key"))
+        rows = rows.join(F.broadcast(hot_keys), value == F.col("_hot"), "left")
+        apart, hot_key = apart | value.isin(hot), F.col("_hot_key")
+    rows = rows.withColumn("_apart", apart).withColumn("_at", F.when(apart, F.concat(F.lit("id "), "id")).otherwise(value))
+    joined = rows.join(keys.withColumnRenamed(key, "_key"), F.col("_at") == F.col("_match"), "left")
+    found = joined.withColumn(key, F.when(F.col("_apart"), hot_key).otherwise(F.col("_key")))
+    return found.drop("_apart", "_at", "_match", "_key", "_hot", "_hot_key")
 
 
 def resolve(

@@ -21,7 +21,7 @@ from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calend
 from starmart.operators.keys import fitted_width, integer_buckets, number_rows
 from starmart.operators.mart_view import mart_rows
 from starmart.schemas import FILE_PARTITIONED, JOB_PARTITIONED, MART_TABLES, schema_of
-from starmart.session import new_work_dir
+from starmart.session import new_work_dir, work_dir
 from starmart.sources.tables import read_table, table_exists, table_path
 
 
@@ -38,13 +38,8 @@ def utc_now() -> dt.datetime:
 class LoadPlan:
     """Lazy frames of one load, computed from the mart as it stands."""
 
-    job_id: str
-    as_of: dt.datetime
-    pending: DataFrame
     new_customers: DataFrame
     new_products: DataFrame
-    customers: DataFrame
-    products: DataFrame
     resolved: DataFrame
     facts: DataFrame
     rejects: DataFrame
@@ -135,11 +130,13 @@ class Mart:
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a table, in the table's column order."""
         ordered = df.select(*schema_of(name).fieldNames())
-        writer = ordered.write.mode("append")
+        if name in FILE_PARTITIONED:
+            # Rows of a bucket come together in few files; a large bucket is split.
+            writer = ordered.hint("rebalance", "file_bucket").write.mode("append").partitionBy("file_bucket")
+        else:
+            writer = ordered.write.mode("append")
         if name in JOB_PARTITIONED:
             writer = writer.partitionBy("job_id")
-        elif name in FILE_PARTITIONED:
-            writer = writer.partitionBy("file_bucket")
         writer.parquet(table_path(self.root, name))
 
     def replace(self, name: str, df: DataFrame) -> None:
@@ -225,50 +222,28 @@ class Mart:
 
     # -- loading ---------------------------------------------------------------
 
-    def plan_load(
-        self,
-        job_id: str | None = None,
-        as_of: dt.datetime | None = None,
-        created_before: dt.datetime | None = None,
-        pending_rows: DataFrame | None = None,
-        next_keys: tuple[int, int] | None = None,
-        hot: dict[str, list] | None = None,
-    ) -> LoadPlan:
-        """The frames of the next load, without writing anything.
-
-        ``created_before`` limits the load to rows staged before that time.
-        ``pending_rows`` replaces the computed pending rows (a load uses it to
-        read them back from a written copy). ``next_keys`` gives the first
-        new customer and product keys when they are already known, and
-        ``hot`` the hot lookup values (see ``hot_lookups``).
-        """
+    def new_members(self, dim: dict, pending_rows: DataFrame) -> DataFrame:
+        """The members of a dimension that loading ``pending_rows`` adds, with their keys."""
+        members = self.mart(dim["table"])
+        return load.new_members(pending_rows, members, dim, next_key(members, dim["key"]))
+
+    def plan_load(self, job_id: str | None = None, as_of: dt.datetime | None = None) -> LoadPlan:
+        """The frames of the next load, without writing anything."""
         job_id = job_id or str(uuid.uuid4())
         as_of = as_of or utc_now()
-        if pending_rows is None:
-            pending_rows = self.pending(created_before)
-        mart_customers = self.mart("dim_customers")
-        mart_products = self.mart("dim_products")
-        if next_keys is None:
-            next_keys = (next_key(mart_customers, "customer_id"), next_key(mart_products, "product_id"))
-        new_customers = load.new_members(pending_rows, mart_customers, load.CUSTOMER_DIM, next_keys[0])
-        new_products = load.new_members(pending_rows, mart_products, load.PRODUCT_DIM, next_keys[1])
-        customers = mart_customers.select("customer_id", "email").unionByName(
+        pending_rows = self.pending()
+        new_customers = self.new_members(load.CUSTOMER_DIM, pending_rows)
+        new_products = self.new_members(load.PRODUCT_DIM, pending_rows)
+        customers = self.mart("dim_customers").select("customer_id", "email").unionByName(
             new_customers.select("customer_id", "email")
         )
-        products = mart_products.select("product_id", "product_name").unionByName(
+        products = self.mart("dim_products").select("product_id", "product_name").unionByName(
             new_products.select("product_id", "product_name")
         )
-        if hot is None:
-            hot = hot_lookups(pending_rows)
-        resolved = load.resolve(pending_rows, customers, products, hot)
+        resolved = load.resolve(pending_rows, customers, products, hot_lookups(pending_rows))
         return LoadPlan(
-            job_id=job_id,
-            as_of=as_of,
-            pending=pending_rows,
             new_customers=new_customers,
             new_products=new_products,
-            customers=customers,
-            products=products,
             resolved=resolved,
             facts=load.build_facts(resolved, job_id, as_of),
             rejects=load.rejects(resolved),
@@ -289,16 +264,6 @@ class Mart:
         """
         return load.pending(self._staging(created_before), self.mart("fact_sales"))
 
-    def fixed_pending(self, created_before: dt.datetime | None = None) -> DataFrame:
-        """The pending rows written once to a new folder under the shared folder.
-
-        Every later step of a load reads this table back, so the anti-join
-        that finds pending rows runs once and a lost executor never has to redo it.
-        """
-        path = f"{new_work_dir(self.spark, 'pending')}/pending.parquet"
-        self.pending(created_before).write.parquet(path)
-        return self.spark.read.schema(schema_of("staging_sales")).parquet(path)
-
     def load(
         self, as_of: dt.datetime | None = None, created_before: dt.datetime | None = None
     ) -> LoadResult:
@@ -325,40 +290,41 @@ class Mart:
     def _load(
         self, job_id: str, as_of: dt.datetime, created_before: dt.datetime | None
     ) -> LoadResult:
-        work = new_work_dir(self.spark, f"load-{job_id}")
-        pending_rows = self.fixed_pending(created_before)
-        hot = hot_lookups(pending_rows)
-        plan = self.plan_load(job_id, as_of, pending_rows=pending_rows, hot=hot)
-        self.append("dim_customers", customer_rows(plan.new_customers, job_id, as_of))
-        self.append("dim_products", product_rows(plan.new_products, job_id, as_of))
-        # Lookups use the members just written, read back from the job's partition.
-        written_customers = self.table("dim_customers").where(F.col("job_id") == job_id)
-        written_products = self.table("dim_products").where(F.col("job_id") == job_id)
-        customers = self.mart("dim_customers").select("customer_id", "email").unionByName(
-            written_customers.select("customer_id", "email")
-        )
-        products = self.mart("dim_products").select("product_id", "product_name").unionByName(
-            written_products.select("product_id", "product_name")
-        )
-        resolved = load.resolve(pending_rows, customers, products, hot)
-        resolved.write.parquet(f"{work}/resolved.parquet")
-        resolved = self.spark.read.schema(resolved.schema).parquet(f"{work}/resolved.parquet")
-        facts = load.build_facts(resolved, job_id, as_of).withColumn("job_id", F.lit(job_id))
-        self.append("fact_sales", facts)
-        written_facts = self.table("fact_sales").where(F.col("job_id") == job_id)
-        refused = resolved.where(F.col("reject_reason").isNotNull())
-        self.append("load_rejects", refused.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
-        counts = resolved.agg(
-            F.count_if(F.col("reject_reason").isNull()).alias("loaded"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-        ).first()
+        """Write the members, facts and refusals of a load.
+
+        The pending rows and then the resolved rows are written once to a
+        working folder, so no later step, nor the loss of an executor, repeats
+        the joins behind them. The folder is gone when the load ends.
+        """
+        with work_dir(self.spark, "load") as work:
+            self.pending(created_before).write.parquet(f"{work}/pending.parquet")
+            pending_rows = self.spark.read.schema(schema_of("staging_sales")).parquet(f"{work}/pending.parquet")
+            new_customers = self.new_members(load.CUSTOMER_DIM, pending_rows)
+            new_products = self.new_members(load.PRODUCT_DIM, pending_rows)
+            self.append("dim_customers", customer_rows(new_customers, job_id, as_of))
+            self.append("dim_products", product_rows(new_products, job_id, as_of))
+            # Lookups use the members just written, read back from the job's partition.
+            customers, products = (
+                self.mart(name).unionByName(self.table(name).where(F.col("job_id") == job_id))
+                for name in ("dim_customers", "dim_products")
+            )
+            resolved = load.resolve(pending_rows, customers, products, hot_lookups(pending_rows))
+            resolved.write.parquet(f"{work}/resolved.parquet")
+            resolved = self.spark.read.schema(resolved.schema).parquet(f"{work}/resolved.parquet")
+            facts = load.build_facts(resolved, job_id, as_of).withColumn("job_id", F.lit(job_id))
+            self.append("fact_sales", facts)
+            refused = resolved.where(F.col("reject_reason").isNotNull())
+            self.append("load_rejects", refused.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
+            refusals = F.count("reject_reason")
+            loaded, rejected = resolved.agg(F.count(F.lit(1)) - refusals, refusals).first()
+        refused = self.table("load_rejects").where(F.col("job_id") == job_id).select("id", "reject_reason")
         return LoadResult(
             job_id,
             audit.COMPLETED,
-            int(counts["loaded"]),
-            int(counts["rejected"]),
-            written_facts,
-            load.rejects(resolved),
+            loaded,
+            rejected,
+            self.table("fact_sales").where(F.col("job_id") == job_id),
+            load.rejects(self.table("staging_sales").join(refused, "id")),
         )
 
 

@@ -61,7 +61,8 @@ def processed_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def new_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer members the next load adds, with their surrogate keys."""
-    return Mart(spark, root).plan_load().new_customers
+    mart = Mart(spark, root)
+    return mart.new_members(load.CUSTOMER_DIM, mart.pending())
 
 
 NEW_CUSTOMERS_SQL = f"""WITH {MART_CTES},
@@ -82,7 +83,8 @@ FROM unseen"""
 
 def new_products(spark: SparkSession, root: str) -> DataFrame:
     """Product members the next load adds, with their surrogate keys."""
-    return Mart(spark, root).plan_load().new_products
+    mart = Mart(spark, root)
+    return mart.new_members(load.PRODUCT_DIM, mart.pending())
 
 
 NEW_PRODUCTS_SQL = f"""WITH {MART_CTES},
@@ -161,13 +163,16 @@ SURROGATE_KEYS_SQL = """SELECT id, CAST(row_number() OVER (ORDER BY id) AS BIGIN
 FROM staging_sales"""
 
 
+def _staged_keys(mart: Mart, dim: dict) -> DataFrame:
+    column = dim["match"][0]
+    rows = mart.table("staging_sales").select("id", column)
+    hot = load.hot_values(rows, [column])[column]
+    return load.lookup_key(rows, mart.mart(dim["table"]), dim, hot).select("id", dim["key"])
+
+
 def customer_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each staged row's customer key: the lowest mart member with its email."""
-    mart = Mart(spark, root)
-    rows = mart.table("staging_sales").select("id", "customer_email")
-    return load.lookup_key(rows, mart.mart("dim_customers"), load.CUSTOMER_DIM).select(
-        "id", "customer_id"
-    )
+    return _staged_keys(Mart(spark, root), load.CUSTOMER_DIM)
 
 
 CUSTOMER_KEY_LOOKUP_SQL = f"""WITH {MART_CTES},
@@ -178,11 +183,7 @@ SELECT s.id, k.customer_id FROM staging_sales s LEFT JOIN keys k ON s.customer_e
 
 def product_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each staged row's product key: the lowest mart member with its name."""
-    mart = Mart(spark, root)
-    rows = mart.table("staging_sales").select("id", "product_name")
-    return load.lookup_key(rows, mart.mart("dim_products"), load.PRODUCT_DIM).select(
-        "id", "product_id"
-    )
+    return _staged_keys(Mart(spark, root), load.PRODUCT_DIM)
 
 
 PRODUCT_KEY_LOOKUP_SQL = f"""WITH {MART_CTES},

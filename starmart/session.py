@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, named after ``label``."""
     return f"{shared_dir(spark)}/starmart/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for intermediate tables, created on entry and removed on exit."""
+    folder = new_work_dir(spark, label)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        store.delete(path, True)

@@ -89,16 +89,17 @@ def test_stage_feed_once(spark):
     ]
     feed = spark.createDataFrame(rows, schema_of("sale_feed"))
     result = stage_feed(mart, feed)
-    staged = [(r.file_name, r.line_no, r.id) for r in result.staged.orderBy("id").collect()]
+    quarantined = mart.table("feed_quarantine").collect()
+    staged = [(r.file_name, r.line_no, r.id) for r in result.orderBy("id").collect()]
     assert staged == [("a.csv", 1, 42), ("a.csv", 2, 43), ("b.csv", 1, 44), ("b.csv", 3, 45)]
-    last = result.staged.where("id = 45").first()
+    last = result.where("id = 45").first()
     assert last.quantity is None and str(last.total_amount) == "12.50" and last.created_at == T1.replace(tzinfo=None)
-    bad = {(r.file_name, r.line_no): (r.failed_column, r.value) for r in result.quarantined.collect()}
+    bad = {(r.file_name, r.line_no): (r.failed_column, r.value) for r in quarantined}
     assert bad == {("a.csv", 3): ("quantity", "two"), ("b.csv", 2): ("unit_price", "$1.00")}
     assert mart.table("staging_sales").count() == 5
     # A rerun over the same feed stages and quarantines nothing new.
     again = stage_feed(mart, feed)
-    assert again.staged.count() == 0 and again.quarantined.count() == 0
+    assert again.count() == 0
     assert mart.table("staging_sales").count() == 5
     assert mart.table("feed_quarantine").count() == 2
 

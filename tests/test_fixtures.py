@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -261,6 +262,16 @@ def test_late_and_backfilled_rows_stay_pending(spark):
     assert mart.load(as_of=AS_OF).records_processed == 2 and pending_ids(mart) == []
 
 
+def test_load_leaves_no_intermediate_tables(spark):
+    mart = new_mart(spark)
+    stage(spark, mart, SEED)
+    folder = os.path.dirname(mart.root).removeprefix("file:")
+    before = set(os.listdir(folder))
+    result = mart.load(as_of=AS_OF)
+    assert result.records_processed == len(SEED) and set(os.listdir(folder)) == before
+    assert result.facts.count() == len(SEED) and result.rejects.count() == 0
+
+
 def test_staging_business_columns_and_id_checks(spark):
     mart = new_mart(spark)
     plain = spark.createDataFrame(SEED, SALE_COLUMNS).drop("id")

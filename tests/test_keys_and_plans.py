@@ -69,7 +69,7 @@ def test_fitted_width_keeps_buckets_few_for_sparse_keys(spark):
     assert sorted((r.id, r.n) for r in got.collect()) == [(i * 10**12, i + 1) for i in range(1000)]
 
 
-def test_hot_lookup_split_equals_plain_join(spark):
+def test_hot_lookup_equals_plain_join(spark):
     from starmart.operators.load import CUSTOMER_DIM, hot_values, lookup_key
 
     # Made-up rows: one guest email on two thirds of the sales, a NULL email and an unknown one.
