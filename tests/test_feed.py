@@ -104,6 +104,15 @@ def test_stage_feed_once(spark):
     assert mart.table("feed_quarantine").count() == 2
 
 
+def test_many_small_files_and_a_large_one_are_numbered_in_order(spark):
+    mart = Mart(spark, new_work_dir(spark, "test-feed"))
+    mart.create()
+    keys = [(T0, f"f{i:03}.csv", 1) for i in range(300)] + [(T1, "large.csv", n) for n in range(1, 301)]
+    feed = spark.createDataFrame([line(name, n, at) for at, name, n in reversed(keys)], schema_of("sale_feed"))
+    got = stage_feed(mart, feed).orderBy("id").collect()
+    assert [(r.file_name, r.line_no, r.id) for r in got] == [(name, n, i + 1) for i, (_, name, n) in enumerate(keys)]
+
+
 def test_interrupted_staging_is_repaired(spark):
     mart = Mart(spark, new_work_dir(spark, "test-feed"))
     mart.create()
