@@ -7,7 +7,7 @@ same reports in SQL over the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import reports
@@ -94,6 +94,8 @@ def sales_report(spark: SparkSession, root: str) -> DataFrame:
     """
     mart = Mart(spark, root)
     facts = mart.mart("fact_sales")
+    # One row per month of the default calendar, so a window over all of them is small.
+    month = F.row_number().over(Window.orderBy("year", "month"))
     parts = {
         "sales_summary": reports.sales_summary(facts).withColumn("_pos", F.lit(1)),
         "top_products": reports.top_products(facts, mart.mart("dim_products")).withColumn(
@@ -101,7 +103,7 @@ def sales_report(spark: SparkSession, root: str) -> DataFrame:
         ),
         "monthly_sales": reports.monthly_sales(
             facts, build_calendar(spark), calendar_days(DEFAULT_START, DEFAULT_END)
-        ).withColumn("_pos", F.expr("year * 100 + month")),
+        ).withColumn("_pos", month),
         "top_customers": reports.top_customers(facts, mart.mart("dim_customers")).withColumn(
             "_pos", F.col("rank")
         ),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import json
 import os
 
 import pytest
@@ -262,6 +263,23 @@ def test_late_and_backfilled_rows_stay_pending(spark):
     assert mart.load(as_of=AS_OF).records_processed == 2 and pending_ids(mart) == []
 
 
+def test_sales_report_lists_every_report_in_order(spark):
+    from starmart.plans.reports import sales_report
+
+    mart = new_mart(spark)
+    stage(spark, mart, SEED)
+    mart.load(as_of=AS_OF)
+    lines = {}
+    for r in sales_report(spark, mart.root).orderBy("section", "position").collect():
+        lines.setdefault(r.section, []).append((r.position, json.loads(r.record)))
+    assert {name: [p for p, _ in found] for name, found in lines.items()} == {
+        "sales_summary": [1], "monthly_sales": [1], "top_products": [1, 2, 3, 4, 5], "top_customers": [1, 2, 3, 4, 5],
+    }
+    products = [record["product_name"] for _, record in lines["top_products"]]
+    assert products == ["Trail Tent", "Oak Shelf", "Wool Rug", "Rain Jacket", "Camp Stove"]
+    assert 602.05 in lines["sales_summary"][0][1].values()
+
+
 def test_load_leaves_no_intermediate_tables(spark):
     mart = new_mart(spark)
     stage(spark, mart, SEED)

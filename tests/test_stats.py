@@ -137,3 +137,15 @@ def test_analyze_bundle(data):
     assert parts["scatter"].count() == 5
     text_only = data.select("tag", "flag")
     assert set(stats.analyze(text_only)) == {"shape", "numeric_summary", "other_summary"}
+
+
+def test_data_profile_holds_every_section(spark):
+    from starmart.plans import profile
+    from tests.support import data_dir
+
+    folder = data_dir("sf0.001")
+    lines = {r.section: r["count"] for r in profile.data_profile(spark, folder).groupBy("section").count().collect()}
+    assert lines["shape"] == 1 and lines["fit"] == 1 and lines["trend"] > 0
+    assert lines["numeric_summary"] == profile.numeric_summary(spark, folder).count()
+    assert lines["other_summary"] == profile.other_summary(spark, folder).count()
+    assert lines["correlation"] == profile.correlation_matrix(spark, folder).count()
