@@ -74,45 +74,66 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
-def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Words that each distinct text of a host has in the host's boilerplate lines.
+def line_hashes(lines: Column) -> Column:
+    """Hash of each line in lower case with runs of white space as one space; null for a blank line."""
 
-    Lines are compared in lower case with runs of white space as one space. A
-    line is boilerplate if more than ``LINE_SHARE`` of the host's distinct
-    texts, and more than ``LEAST_TEXTS``, hold it; exact copies count once.
-    Returns ``host_hash``, ``text_hash``, ``n_removed`` where there are any.
+    def hashed(line: Column) -> Column:
+        return F.when(line != "", F.xxhash64(line))
+
+    return F.transform(lines, lambda l: bound(F.trim(F.regexp_replace(F.lower(l), SPACE, " ")), hashed))
+
+
+def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Boilerplate lines of each distinct text of a host, as ``line_hashes`` gives them.
+
+    A line is boilerplate if more than ``LINE_SHARE`` of the host's distinct
+    texts, and more than ``LEAST_TEXTS``, hold it; exact copies count once. Returns ``host_hash``, ``text_hash``
+    and the array ``boilerplate`` where there are any.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    keys = docs.select(F.xxhash64(F.col(host)).alias("host_hash"), F.xxhash64(text).alias("text_hash"), F.split(F.lower(text), "\n").alias("lines"))
-    normal = F.transform("lines", lambda l: F.trim(F.regexp_replace(l, SPACE, " ")))
-    counted = F.transform(F.filter(normal, lambda l: l != ""), lambda l: F.struct(F.xxhash64(l).alias("line"), F.size(F.split(l, " ")).alias("n")))
-    rows = keys.select("host_hash", "text_hash", F.inline(counted)).groupBy("host_hash", "text_hash", "line").agg(F.sum("n").alias("n"))
-    rows = stored(rows, "lines")
+    lines = F.array_distinct(F.array_compact(line_hashes(F.split(text, "\n"))))
+    rows = docs.select(F.xxhash64(F.col(host)).alias("host_hash"), F.xxhash64(text).alias("text_hash"), F.explode(lines).alias("line"))
+    rows = stored(rows.distinct(), "lines")
     texts = rows.select("host_hash", "text_hash").distinct().groupBy("host_hash").agg(F.count("*").alias("texts"))
     frequent = rows.groupBy("host_hash", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > LEAST_TEXTS)
-    frequent = frequent.join(texts, "host_hash").where(F.col("holders") > LINE_SHARE * F.col("texts")).select("host_hash", "line")
-    return rows.join(frequent, ["host_hash", "line"]).groupBy("host_hash", "text_hash").agg(F.sum("n").alias("n_removed"))
+    frequent = frequent.join(texts, "host_hash").where(F.col("holders") > LINE_SHARE * F.col("texts"))
+    found = rows.join(frequent.select("host_hash", "line"), ["host_hash", "line"])
+    return found.groupBy("host_hash", "text_hash").agg(F.collect_list("line").alias("boilerplate"))
+
+
+def without_lines(text: Column, dropped: Column) -> Column:
+    """The text without the lines whose hashes are in ``dropped``; the other lines stay as they are."""
+
+    def kept(lines: Column) -> Column:
+        return bound(line_hashes(lines), lambda hashes: F.filter(lines, lambda l, i: ~F.coalesce(F.array_contains(dropped, F.get(hashes, i)), F.lit(False))))
+
+    return F.array_join(bound(F.split(text, "\n"), kept), "\n")
 
 
 def judged(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Measure every document and keep those that pass the rules.
+    """Measure every document, remove its host's boilerplate lines and keep those that pass the rules.
 
     A document fails with fewer than ``LEAST_WORDS`` words, with over half of
     its words in repeated runs, or depleted: with less than ``LEAST_LEFT`` of
-    its words outside boilerplate lines. Null texts are empty and fail. Gives
-    ``doc_id``, the measures, ``base_failed``, ``n_removed`` and ``kept``.
+    its words left without boilerplate lines. Null texts are empty and fail.
+    Gives ``doc_id``, the measures of the whole text, ``cleaned`` (the text
+    without boilerplate lines), ``n_removed`` (the words it lost),
+    ``base_failed`` and ``kept``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keys = docs.select("doc_id", F.xxhash64(F.col(host)).alias("host_hash"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     found = keys.withColumn("words", words_of(F.col("text")))
-    found = found.select("doc_id", "host_hash", "text_hash", *[c.alias(n) for n, c in measures(F.col("text"), F.col("words")).items()])
-    found = found.join(boilerplate_words(docs, host), ["host_hash", "text_hash"], "left").drop("host_hash", "text_hash")
-    found = found.withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
+    found = found.select("doc_id", "host_hash", "text_hash", "text", *[c.alias(n) for n, c in measures(F.col("text"), F.col("words")).items()])
+    found = found.join(boilerplate_lines(docs, host), ["host_hash", "text_hash"], "left")
+    cleaned = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("boilerplate")))
+    found = found.withColumn("cleaned", cleaned)
+    n_left = F.when(F.col("boilerplate").isNull(), F.col("n_words")).otherwise(F.size(words_of(F.col("cleaned"))))
+    found = found.withColumn("n_removed", F.col("n_words") - n_left).drop("host_hash", "text_hash", "text", "boilerplate")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_removed") >= LEAST_LEFT * F.col("n_words")
     return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & left)
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures and verdict of the quality rules for every document; its source is its host."""
+    """Measures, cleaned text and verdict of the quality rules for every document; its source is its host."""
     return judged(read_table(spark, folder, "documents"))

@@ -126,7 +126,7 @@ def test_quality_rules_measure_and_drop_boilerplate(spark):
     for doc_id, text, *_ in rows:
         r = got[doc_id]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_measures(text)
-    assert all(got[i].kept for i in range(30))
+    assert all(got[i].kept and got[i].cleaned == text.split("\n")[0] for i, text, *_ in rows[:30])
     assert not any(r.kept for doc_id, r in got.items() if doc_id >= 40)
 
 
