@@ -16,9 +16,8 @@ from starmart.sources.tables import read_table
 SPACE = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
-#: A line is boilerplate when over this share of its host's distinct texts, and over this many, hold it.
-LINE_SHARE = 0.01
-LEAST_TEXTS = 20
+#: A line is boilerplate when more documents of its host than this hold it: one copy or quotation is no habit of a host.
+MOST_DOCUMENTS = 2
 #: A document is depleted when less than this share of its words is left without boilerplate.
 LEAST_LEFT = 0.3
 
@@ -86,17 +85,15 @@ def line_hashes(lines: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Boilerplate lines of each distinct text of a host, as ``line_hashes`` gives them.
 
-    A line is boilerplate if more than ``LINE_SHARE`` of the host's distinct
-    texts, and more than ``LEAST_TEXTS``, hold it; exact copies count once. Returns ``host_hash``, ``text_hash``
+    A line is boilerplate if more than ``MOST_DOCUMENTS`` documents of the host
+    hold it, however many the host has. Returns ``host_hash``, ``text_hash``
     and the array ``boilerplate`` where there are any.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.array_distinct(F.array_compact(line_hashes(F.split(text, "\n"))))
     rows = docs.select(F.xxhash64(F.col(host)).alias("host_hash"), F.xxhash64(text).alias("text_hash"), F.explode(lines).alias("line"))
-    rows = stored(rows.distinct(), "lines")
-    texts = rows.select("host_hash", "text_hash").distinct().groupBy("host_hash").agg(F.count("*").alias("texts"))
-    frequent = rows.groupBy("host_hash", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > LEAST_TEXTS)
-    frequent = frequent.join(texts, "host_hash").where(F.col("holders") > LINE_SHARE * F.col("texts"))
+    rows = stored(rows.groupBy("host_hash", "text_hash", "line").agg(F.count("*").alias("documents")), "lines")
+    frequent = rows.groupBy("host_hash", "line").agg(F.sum("documents").alias("holders")).where(F.col("holders") > MOST_DOCUMENTS)
     found = rows.join(frequent.select("host_hash", "line"), ["host_hash", "line"])
     return found.groupBy("host_hash", "text_hash").agg(F.collect_list("line").alias("boilerplate"))
 

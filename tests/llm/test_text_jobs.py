@@ -130,6 +130,18 @@ def test_quality_rules_measure_and_drop_boilerplate(spark):
     assert not any(r.kept for doc_id, r in got.items() if doc_id >= 40)
 
 
+def test_repeated_passages_deplete_documents_of_small_and_hot_hosts(spark):
+    passage, other = " ".join(words(4, 60)), " ".join(words(6, 60))
+    rows = [(i, f"first{i} line\n{passage.upper()}\n\n last  line{i}", "small", None) for i in range(3)]
+    rows += [(10 + i, f"first{i} line\n{passage}", "hot", None) for i in range(3)]
+    rows += [(20 + i, f"first{i} line\n{other}", "hot", None) for i in range(2)]
+    rows += [(100 + i, " ".join(words(1_000 + i, 60)), "hot", None) for i in range(3_000)]
+    got = {r.doc_id: r for r in judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i for i, r in got.items() if not r.kept} == {0, 1, 2, 10, 11, 12}
+    assert got[1].cleaned == "first1 line\n\n last  line1" and got[1].n_removed == 60
+    assert got[20].cleaned == rows[6][1] and got[20].n_removed == 0
+
+
 def test_captures_meet_the_lists_of_their_day(spark):
     day = dt.date
     changes = [("spam", "Bad.org", day(2024, 1, 5), True), ("spam", "bad.org", day(2024, 2, 5), False), ("ads", "x.bad.org", day(2024, 2, 1), True), ("ads", None, day(2024, 1, 1), True)]
