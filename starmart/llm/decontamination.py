@@ -23,6 +23,8 @@ from starmart.sources.tables import read_table
 RUN = 5
 RADIUS = 15
 SIMILARITY = 0.8
+#: Allows for the rounding of summed weights.
+ROUNDING = 1e-9
 
 
 def words_of(text: Column) -> Column:
@@ -79,8 +81,9 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a passage similar to a benchmark item.
 
     Needs ``doc_id`` and ``text``, and ``item_id`` and ``text``; more columns
-    are ignored. Null texts hold nothing. Returns one row per document and
-    item with a weighted similarity of at least ``SIMILARITY``: ``doc_id``,
+    are ignored. Null texts hold nothing. Runs that the item lacks weigh as
+    much as the item's do on average. Returns one row per document and item
+    with a weighted similarity of at least ``SIMILARITY``: ``doc_id``,
     ``item_id``, ``start`` (the first word of the best window) and ``similarity``.
     """
     bench = indexed(items)
@@ -109,8 +112,9 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         return F.aggregate(runs, F.lit(0.0), lambda total, r: total + r["weight"])
 
     shared = F.filter("item_runs", lambda r: F.array_contains("runs", r["run"]))
-    close = close.select("doc_id", "item_id", "start", weight(shared).alias("both"), weight(F.col("item_runs")).alias("item"), (F.size("runs") - F.size(shared)).alias("others"))
-    scored = close.withColumn("similarity", F.col("both") / (F.col("item") + F.col("others"))).where(F.col("similarity") >= SIMILARITY)
+    others = (F.size("runs") - F.size(shared)) * weight(F.col("item_runs")) / F.size("item_runs")
+    close = close.select("doc_id", "item_id", "start", weight(shared).alias("both"), weight(F.col("item_runs")).alias("item"), others.alias("others"))
+    scored = close.withColumn("similarity", F.col("both") / (F.col("item") + F.col("others"))).where(F.col("similarity") >= SIMILARITY - ROUNDING)
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity")
 

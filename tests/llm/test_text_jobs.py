@@ -109,6 +109,16 @@ def test_benchmark_passages_are_found(spark):
     assert got[1, 0].start == 50 and got[1, 0].similarity == 1
 
 
+def test_altered_passages_of_repeated_items_are_found(spark):
+    item = words(20, 59)
+    altered = [*item[:30], "changed", *item[31:]]
+    bench = spark.createDataFrame([(i, " ".join(item)) for i in range(10)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join([*words(21, 40), *altered, *words(22, 40)]), "a", None)], SCHEMA)
+    got = contaminated(docs, bench).collect()
+    assert {r.item_id for r in got} == set(range(10))
+    assert all(r.start == 40 and r.similarity == pytest.approx(50 / 60) for r in got)
+
+
 def plain_measures(text):
     w = (text or "").split()
     runs = [tuple(w[i : i + 3]) for i in range(len(w) - 2)]
