@@ -1,19 +1,17 @@
 """Find passages of a benchmark in documents with SimHash fingerprints of item-sized windows.
 
-Only windows that share a run of five words with some benchmark item can be
-similar to one, so these are fingerprinted: as many words as the item has,
-placed so that the shared run lines up. The 64-bit SimHash of a window meets
-the items' in four blocks of 16 bits. Two fingerprints within ``RADIUS`` bits
-differ in at most a quarter of them in some block, and an index of the items
-lists every such neighbour of every block, so none within the radius is
-missed. Candidates are then compared by their weighted runs of five words.
+A window can only be similar to an item if it holds one of the item's rarest
+runs of five words, so these runs link texts to items. The windows of a linked
+text are as long as the item and placed so that a shared run lines up. Those
+whose 64-bit SimHash is within ``RADIUS`` bits of the item's are compared with
+it by their weighted runs of five words.
 
 Everything runs on built-in expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import bound
@@ -21,10 +19,13 @@ from starmart.llm.stored import stored
 from starmart.sources.tables import read_table
 
 RUN = 5
-RADIUS = 15
+#: Similar windows differ in far fewer bits than this, unrelated ones in 32 on average.
+RADIUS = 28
 SIMILARITY = 0.8
 #: Allows for the rounding of summed weights.
 ROUNDING = 1e-9
+#: A longer word counts as one of this length in a fingerprint, so that no single word decides it.
+LONGEST = 12
 
 
 def words_of(text: Column) -> Column:
@@ -46,7 +47,7 @@ def runs_of(words: Column) -> Column:
 
 def simhash(words: Column) -> Column:
     """64-bit fingerprint: each bit is the majority of the words' hash bits, weighted by word length."""
-    hashed = F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("h"), F.length(w).alias("n")))
+    hashed = F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("h"), F.least(F.length(w), F.lit(LONGEST)).alias("n")))
 
     def fingerprint(found: Column) -> Column:
         def majority(bit: Column) -> Column:
@@ -59,11 +60,6 @@ def simhash(words: Column) -> Column:
     return bound(hashed, fingerprint)
 
 
-def blocks_of(fingerprint: Column) -> Column:
-    """The four 16-bit blocks of a fingerprint, each with its number in front."""
-    return F.array(*[F.shiftrightunsigned(fingerprint, 16 * k).bitwiseAND(F.lit(0xFFFF)) + F.lit(k << 16) for k in range(4)])
-
-
 def indexed(items: DataFrame) -> DataFrame:
     """Each item's words, weighted runs, fingerprint and length; items of under ``RUN`` words are left out.
 
@@ -77,6 +73,15 @@ def indexed(items: DataFrame) -> DataFrame:
     return stored(rows.join(holders, "run").withColumn("weight", 1 / F.col("holders")), "benchmark-runs")
 
 
+def telling_runs(bench: DataFrame) -> DataFrame:
+    """The rarest runs of each item, together heavier than what a similar window may lack."""
+    runs = bench.select("item_id", "n_words", "run", "weight").distinct()
+    item = Window.partitionBy("item_id")
+    rarer = F.sum("weight").over(item.orderBy(F.desc("weight"), "run")) - F.col("weight")
+    runs = runs.withColumn("rarer", rarer).withColumn("item", F.sum("weight").over(item))
+    return runs.where(F.col("rarer") <= (1 - SIMILARITY) * F.col("item") + ROUNDING).select("run", "n_words", "item_id")
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a passage similar to a benchmark item.
 
@@ -89,24 +94,22 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     bench = indexed(items)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.col("text").isNotNull())
     found = texts.select("text_hash", F.posexplode(runs_of(words_of(F.col("text")))).alias("at", "run"))
+    found = stored(found.join(bench.select("run"), "run", "left_semi").distinct(), "benchmark-hits")
+
     places = bench.select("run", "place", "n_words").distinct()
-    windows = found.join(places, "run").select("text_hash", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words")
-    windows = windows.distinct().groupBy("text_hash").agg(F.collect_list(F.struct("start", "n_words")).alias("windows"))
+    windows = found.join(places, "run").select("text_hash", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words").distinct()
+    linked = found.join(telling_runs(bench), "run").groupBy("text_hash", "n_words").agg(F.collect_set("item_id").alias("items"))
+    windows = windows.join(linked, ["text_hash", "n_words"]).groupBy("text_hash").agg(F.collect_list(F.struct("start", "n_words", "items")).alias("windows"))
 
     cut = texts.join(windows, "text_hash").select("doc_id", words_of(F.col("text")).alias("words"), "windows")
-    cut = cut.select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(w["start"].alias("start"), F.slice("words", w["start"] + 1, w["n_words"]).alias("words")))).alias("w"))
-    cut = cut.select("doc_id", "w.start", simhash(F.col("w.words")).alias("fingerprint"), F.array_distinct(runs_of(F.col("w.words"))).alias("runs"))
+    window = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["items"].alias("items"), F.slice("words", w["start"] + 1, w["n_words"]).alias("words")))
+    cut = cut.select("doc_id", F.explode(window).alias("w"))
+    cut = cut.select("doc_id", "w.start", "w.items", simhash(F.col("w.words")).alias("fingerprint"), F.array_distinct(runs_of(F.col("w.words"))).alias("runs"))
 
-    near = F.filter(F.sequence(F.lit(0), F.lit(0xFFFF)), lambda mask: F.bit_count(mask) <= RADIUS // 4)
     held = F.collect_set(F.struct("run", "weight")).alias("item_runs")
-    whole = bench.groupBy("item_id", "fingerprint").agg(held)
-    index = whole.select("*", F.explode(blocks_of(F.col("fingerprint"))).alias("block"))
-    index = index.select("item_id", F.col("fingerprint").alias("item_fingerprint"), "block", F.explode(near).alias("mask"))
-    index = index.select("item_id", "item_fingerprint", F.col("block").bitwiseXOR(F.col("mask")).alias("block"))
-
+    whole = bench.groupBy("item_id", F.col("fingerprint").alias("item_fingerprint")).agg(held)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    close = cut.withColumn("block", F.explode(blocks_of(F.col("fingerprint")))).join(index, "block").where(distance <= RADIUS)
-    close = close.select("doc_id", "start", "runs", "item_id").join(whole.select("item_id", "item_runs"), "item_id")
+    close = cut.withColumn("item_id", F.explode("items")).drop("items").join(whole, "item_id").where(distance <= RADIUS)
 
     def weight(runs: Column) -> Column:
         return F.aggregate(runs, F.lit(0.0), lambda total, r: total + r["weight"])

@@ -119,6 +119,14 @@ def test_altered_passages_of_repeated_items_are_found(spark):
     assert all(r.start == 40 and r.similarity == pytest.approx(50 / 60) for r in got)
 
 
+def test_short_items_with_a_long_changed_ending_are_found(spark):
+    items = [[*words(300 + i, 15)[:-1], f"end{i}"] for i in range(100)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    docs = [(i, " ".join([*w[:-1], f"{i}" + "changed" * (1 + i % 9)]), "a", None) for i, w in enumerate(items)]
+    got = contaminated(spark.createDataFrame(docs, SCHEMA), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(100)}
+
+
 def plain_measures(text):
     w = (text or "").split()
     runs = [tuple(w[i : i + 3]) for i in range(len(w) - 2)]
