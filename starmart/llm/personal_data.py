@@ -34,10 +34,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: National phone and identity numbers: groups of digits, seven to thirteen in all.
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9]{2,4}\)?(?:[ .-][0-9]{2,5}){1,4}(?![\w-])")
 #: Keys and passwords: long unbroken runs that mix letters and digits.
-_CREDENTIAL = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,128}(?![A-Za-z0-9_+/-])")
+_CREDENTIAL = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}+(?![A-Za-z0-9_+/-])")
 
 _NUMBER_FORM = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ .-][0-9]{2,5})+")
-_CREDENTIAL_FORM = re.compile(r"[0-9a-f]{16,128}|[A-Z0-9]{16,40}")
+_CREDENTIAL_FORM = re.compile(r"[0-9a-f]{16,}|[A-Z0-9]{16,}")
 _DATE_FORM = re.compile(r"(?:19|20)[0-9]{2}[ .-][0-9]{1,2}(?:[ .-][0-9]{1,2})?|[0-9]{1,2}[ .-][0-9]{1,2}[ .-](?:19|20)?[0-9]{2}")
 #: How keys of well-known services begin.
 KEY_BEGINNINGS = ("AKIA", "ASIA", "ghp_", "gho_", "sk_live_", "sk_test_", "xoxb-", "xoxp-", "AIza", "eyJ")
