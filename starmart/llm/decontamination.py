@@ -33,14 +33,14 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def runs_of(words: Column) -> Column:
-    """Hash of each run of ``RUN`` words in order; none where there are fewer words."""
-
+def runs_of(words: Column, size: int = RUN) -> Column:
+    """Hash of each run of ``size`` words in order; of all words where there are fewer (no words: none)."""
 
     def hashes(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(words) - RUN)
-        runs = F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(RUN)]))
-        return F.when(F.size(words) >= RUN, runs).otherwise(F.array().cast("array<bigint>"))
+        places = F.sequence(F.lit(0), F.size(words) - size)
+        runs = F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
+        short = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(words) >= size, runs).otherwise(short)
 
     return bound(words, hashes)
 
@@ -61,12 +61,12 @@ def simhash(words: Column) -> Column:
 
 
 def indexed(items: DataFrame) -> DataFrame:
-    """Each item's words, weighted runs, fingerprint and length; items of under ``RUN`` words are left out.
+    """Each item's words, weighted runs, fingerprint and length; an item of under ``RUN`` words is one run.
 
     A run weighs one over the number of items that hold it, so phrases common
     to many items count little.
     """
-    split = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= RUN)
+    split = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     split = split.withColumn("fingerprint", simhash(F.col("words"))).withColumn("runs", runs_of(F.col("words")))
     rows = split.select("item_id", F.size("words").alias("n_words"), "fingerprint", F.posexplode("runs").alias("place", "run"))
     holders = rows.groupBy("run").agg(F.count_distinct("item_id").alias("holders"))
@@ -93,7 +93,11 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     bench = indexed(items)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.col("text").isNotNull())
-    found = texts.select("text_hash", F.posexplode(runs_of(words_of(F.col("text")))).alias("at", "run"))
+    sizes = [r.n_words for r in bench.where(F.col("n_words") < RUN).select("n_words").distinct().collect()]
+    split = texts.select("text_hash", words_of(F.col("text")).alias("words"))
+    found = split.select("text_hash", F.posexplode(runs_of(F.col("words"))).alias("at", "run"))
+    for size in sizes:
+        found = found.union(split.select("text_hash", F.posexplode(runs_of(F.col("words"), size))))
     found = stored(found.join(bench.select("run"), "run", "left_semi").distinct(), "benchmark-hits")
 
     places = bench.select("run", "place", "n_words").distinct()

@@ -127,6 +127,14 @@ def test_short_items_with_a_long_changed_ending_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(100)}
 
 
+def test_items_of_few_words_are_found_whole(spark):
+    bench = spark.createDataFrame([(1, "one two three"), (2, "机器学习是人工智能的一个分支"), (3, " ")], "item_id long, text string")
+    texts = ["a b c d one, Two three e f", "one two four three", "见机器学习", "他说：机器学习是人工智能的一个分支。", "one two three", "", None]
+    docs = spark.createDataFrame([(i, t, "a", None) for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.item_id, r.start) for r in contaminated(docs, bench).collect()}
+    assert got == {(0, 1, 4), (3, 2, 1), (4, 1, 0)}
+
+
 def plain_measures(text):
     w = (text or "").split()
     runs = [tuple(w[i : i + 3]) for i in range(len(w) - 2)]
