@@ -3,14 +3,17 @@
 A fit needs one quantile, computed once on the driver from its number of
 degrees of freedom. With t = sqrt(df) tan(a), the probability between 0 and t
 is a constant times the integral of cos(a) to the power df - 1, which
-Simpson's rule gives; the quantile is found by bisection.
+Simpson's rule gives; the quantile is found by bisection. From a million degrees
+of freedom on, the normal quantile with its first correction term is as good.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 PANELS = 2_000
+NEARLY_NORMAL = 1e6
 
 
 def t_cdf(t: float, df: float) -> float:
@@ -29,6 +32,9 @@ def t_quantile(p: float, df: float) -> float:
         raise ValueError("need 0 < p < 1 and df > 0")
     if p < 0.5:
         return -t_quantile(1.0 - p, df)
+    if df >= NEARLY_NORMAL:
+        z = NormalDist().inv_cdf(p)
+        return z + (z**3 + z) / (4 * df)
     lo, hi = 0.0, 1.0
     while t_cdf(hi, df) < p:
         hi *= 2.0

@@ -130,7 +130,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE
 def lookup_key(rows: DataFrame, members: DataFrame, dim: dict, hot: list | None = None) -> DataFrame:
     """Add the dimension's key to each row by its first match; NULL never matches.
 
-    ``rows`` needs a unique ``id``. The lookup side holds one row per value, so
+    ``rows`` needs a unique ``id``. The key may also be a struct of columns. The lookup side holds one row per value, so
     no join repeats a row. Values in ``hot`` (a short list, see ``hot_values``)
     get their keys from a broadcast of just those values. In the regular join
     these rows and those with a NULL are spread by their id, so a value on a
@@ -140,13 +140,13 @@ def lookup_key(rows: DataFrame, members: DataFrame, dim: dict, hot: list | None
     key = dim["key"]
     value = F.col(match_col)
     keys = first_keys(members, dim)
-    apart, hot_key = value.isNull(), F.lit(None).cast("bigint")
+    apart, hot_key = value.isNull(), F.lit(None).cast(keys.schema[key].dataType)
     if hot:
         hot_keys = keys.where(F.col("_match").isin(hot)).select(F.col("_match").alias("_hot"), F.col(key).alias("_hot_key"))
         rows = rows.join(F.broadcast(hot_keys), value == F.col("_hot"), "left")
         apart, hot_key = apart | value.isin(hot), F.col("_hot_key")
-    rows = rows.withColumn("_apart", apart).withColumn("_at", F.when(apart, F.concat(F.lit("id "), "id")).otherwise(value))
-    joined = rows.join(keys.withColumnRenamed(key, "_key"), F.col("_at") == F.col("_match"), "left")
+    rows = rows.withColumn("_apart", apart).withColumn("_at", F.when(apart, F.concat(F.lit("id "), "id")).otherwise(value.cast("string")))
+    joined = rows.join(keys.withColumnRenamed(key, "_key"), F.col("_at") == F.col("_match").cast("string"), "left")
     found = joined.withColumn(key, F.when(F.col("_apart"), hot_key).otherwise(F.col("_key")))
     return found.drop("_apart", "_at", "_match", "_key", "_hot", "_hot_key")
 

@@ -408,3 +408,18 @@ def revenue_trend(facts: DataFrame) -> DataFrame:
             F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")),
         ).alias("r2"),
     )
+
+
+def restatements(facts: DataFrame) -> DataFrame:
+    """Sales and revenue per month of sale and (UTC) month of loading, and each sale month's revenue so far.
+
+    The running total is over one row per load month, not over facts.
+    """
+    load_year, load_month = dates.utc_year_month(F.col("created_date"))
+    per_load = (
+        _with_month(facts)
+        .groupBy(F.col("year").alias("sale_year"), F.col("month").alias("sale_month"), load_year.alias("load_year"), load_month.alias("load_month"))
+        .agg(F.count(F.lit(1)).alias("sales_count"), revenue().alias("revenue"))
+    )
+    so_far = Window.partitionBy("sale_year", "sale_month").orderBy("load_year", "load_month")
+    return per_load.withColumn("revenue_so_far", F.sum("revenue").over(so_far).cast(MONEY))

@@ -3,14 +3,17 @@
 Numeric columns are those of integer, decimal or floating-point type. NaN is
 treated as missing, like NULL. Per-column statistics are computed in long
 form (one row per column and value) so that the final aggregation of each
-column runs in its own task; pairwise statistics come from one aggregate
-pass over all pairs.
+column runs in its own task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
@@ -176,54 +179,101 @@ def other_summary(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
-def _q(name: str) -> str:
-    """A column name quoted for a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, listwise.
 
     Rows with a NULL or NaN in any numeric column are dropped first. The
-    diagonal is 1; off it, corr is NULL when n < 2 or a column is constant,
-    and NaN when a column holds an infinite value. No rows below two columns.
-    All pairs come from one aggregate pass. The expressions are written as
-    SQL text, so that a wide matrix is built in few calls to the JVM.
+    diagonal is 1. Off it, corr is NULL when n < 2 or either column has the same
+    finite value in all rows, else NaN when either holds an infinite value.
+    No rows below two columns.
+
+    A first pass gives each column's range, mean and deviation. A second one sums
+    the products of the scaled columns as one matrix per task, so several
+    hundred columns need no more than that. The matrix is put together on the
+    driver; its size depends on the columns alone.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
+    spark = df.sparkSession
+    schema = "col_x string, col_y string, n bigint, corr double"
     if len(cols) < 2:
-        return df.sparkSession.createDataFrame([], "col_x string, col_y string, n bigint, corr double")
-    q = [_q(c) for c in cols]
-    casts = [f"CAST({c} AS DOUBLE) AS _c{i}" for i, c in enumerate(q)]
-    complete = " AND ".join(f"_c{i} IS NOT NULL AND NOT isnan(_c{i})" for i in range(len(cols)))
-    rows = df.selectExpr(*casts).where(complete)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    aggs = ["count(1) AS _n"]
-    aggs += [f"max(abs(_c{i}) = double('inf')) AS _inf{i}" for i in range(len(cols))]
-    for i, j in pairs:
-        aggs += [
-            f"regr_sxx(_c{j}, _c{i}) AS _sxx{i}_{j}",
-            f"regr_syy(_c{j}, _c{i}) AS _syy{i}_{j}",
-            f"regr_sxy(_c{j}, _c{i}) AS _sxy{i}_{j}",
-        ]
-    sums = rows.selectExpr(*aggs)
-
-    def name(c: str) -> str:
-        return "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    entries = [f"named_struct('col_x', {name(c)}, 'col_y', {name(c)}, 'corr', 1.0D)" for c in cols]
-    for i, j in pairs:
-        corr = (
-            f"CAST(CASE WHEN _n < 2 THEN NULL "
-            f"WHEN coalesce(_inf{i}, false) OR coalesce(_inf{j}, false) THEN double('NaN') "
-            f"WHEN _sxx{i}_{j} = 0 OR _syy{i}_{j} = 0 THEN NULL "
-            f"ELSE _sxy{i}_{j} / sqrt(_sxx{i}_{j} * _syy{i}_{j}) END AS DOUBLE)"
-        )
-        entries.append(f"named_struct('col_x', {name(cols[i])}, 'col_y', {name(cols[j])}, 'corr', {corr})")
-        entries.append(f"named_struct('col_x', {name(cols[j])}, 'col_y', {name(cols[i])}, 'corr', {corr})")
-    return sums.selectExpr("_n AS n", f"inline(array({', '.join(entries)}))").select(
-        "col_x", "col_y", "n", "corr"
-    )
+        return spark.createDataFrame([], schema)
+    values = df.select(*[F.col(f"`{c.replace('`', '``')}`").cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    names = values.columns
+    rows = values.where(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in names))
+    n, *found = rows.selectExpr("count(1)", *[f"array(min({c}), max({c}), avg({c}), stddev_pop({c}))" for c in names]).first()
+    fixed = [n < 2 or (low == high or spread == 0) and math.isfinite(low) for low, high, _, spread in found]
+    endless = [n > 0 and not (math.isfinite(low) and math.isfinite(high)) for low, high, *_ in found]
+    varied = [i for i in range(len(cols)) if not fixed[i] and not endless[i]]
+    place, matrix = {i: k for k, i in enumerate(varied)}, None
+    if len(varied) > 1:
+        scaled = rows.selectExpr(*[f"({names[i]} - {found[i][2]!r}D) / {found[i][3]!r}D AS {names[i]}" for i in varied])
+        vectors = VectorAssembler(inputCols=scaled.columns, outputCol="_all").transform(scaled).select("_all")
+        matrix = Correlation.corr(vectors, "_all").first()[0].toArray()
+
+    def corr(i: int, j: int) -> float | None:
+        if i == j:
+            return 1.0
+        if fixed[i] or fixed[j]:
+            return None
+        return float("nan") if endless[i] or endless[j] else float(matrix[place[i], place[j]])
+
+    pairs = [(x, y, n, corr(i, j)) for i, x in enumerate(cols) for j, y in enumerate(cols)]
+    return spark.createDataFrame(pairs, schema)
+
+
+def least_squares(df: DataFrame, y: str, terms: Sequence[str]) -> DataFrame:
+    """Ordinary least squares of ``y`` on an intercept and several columns.
+
+    Rows in which any of the columns is NULL, NaN or infinite are dropped;
+    booleans count as 0 and 1. One row per term, the intercept first: ``term``,
+    ``coefficient``, ``std_error``, ``n`` and ``r_squared``. All but ``n`` are NULL
+    when the rows don't determine one fit. ``std_error`` is NULL when no more
+    rows than terms are left, ``r_squared`` when ``y`` is constant.
+
+    One pass gives the means and centred products, which tasks merge without
+    loss of precision; the equations are solved on the driver.
+    """
+    cols = [*terms, y]
+    values = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    for c in values.columns:
+        values = values.where(_finite(F.col(c)))
+    size = len(cols)
+    products = [F.covar_pop(f"_{i}", f"_{j}") for i in range(size) for j in range(size)]
+    n, means, covariance = values.agg(F.count("*"), F.array(*map(F.avg, values.columns)), F.array(*products)).first()
+    fit = _solved(n, np.array(means, float), n * np.array(covariance, float).reshape(size, size)) if n > len(terms) else None
+    none = [None] * size
+    coefficients, errors, r_squared = fit or (none, none, None)
+    rows = [(term, coefficients[i], errors[i], n, r_squared) for i, term in enumerate(["intercept", *terms])]
+    return df.sparkSession.createDataFrame(rows, "term string, coefficient double, std_error double, n bigint, r_squared double")
+
+
+#: Columns count as dependent when this little of some mix of them, each scaled to 1, varies.
+DEPENDENT = 1e-10
+
+
+def _solved(n: int, means: np.ndarray, products: np.ndarray) -> tuple[list, list, float | None] | None:
+    """Coefficients, standard errors and R squared from means and centred products, the fitted column last."""
+    spread = np.sqrt(np.diag(products))
+    scale, y_scale = spread[:-1], spread[-1]
+    # A constant column varies by rounding alone.
+    if (scale <= 1e-12 * np.sqrt(n) * np.abs(means[:-1])).any():
+        return None
+    related = products[:-1, :-1] / np.outer(scale, scale)
+    if np.linalg.eigvalsh(related)[0] < DEPENDENT:
+        return None
+    inverse = np.linalg.inv(related) / np.outer(scale, scale)
+    slopes = inverse @ products[:-1, -1]
+    constant = y_scale <= 1e-12 * np.sqrt(n) * abs(means[-1])
+    explained = slopes @ products[:-1, -1]
+    rest = max(products[-1, -1] - explained, 0.0)
+    coefficients = [float(means[-1] - slopes @ means[:-1]), *map(float, slopes)]
+    free = n - len(means)
+    if free > 0:
+        variance = rest / free * np.array([1 / n + means[:-1] @ inverse @ means[:-1], *np.diag(inverse)])
+        errors = [float(e) for e in np.sqrt(variance)]
+    else:
+        errors = [None] * len(means)
+    return coefficients, errors, None if constant else float(explained / products[-1, -1])
 
 
 def _finite(c: Column) -> Column:

@@ -5,6 +5,10 @@ Storage is append-only Parquet. Dimensions and facts are partitioned by the
 status event only after all its rows are written; readers keep only rows of
 completed jobs, so a load is all or nothing without a table format. This
 assumes one writer at a time.
+
+Work that changes stored rows writes whole new tables beside the old ones and
+then appends their places to ``table_versions``, all in one write. Until that
+write is complete every reader sees the old tables.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from starmart.operators import audit, load, reports
 from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
 from starmart.operators.keys import fitted_width, integer_buckets, number_rows
 from starmart.operators.mart_view import mart_rows
-from starmart.schemas import FILE_PARTITIONED, JOB_PARTITIONED, MART_TABLES, schema_of
+from starmart.schemas import FILE_PARTITIONED, JOB_PARTITIONED, MART_TABLES, PARTITIONED, schema_of
 from starmart.session import new_work_dir, work_dir
 from starmart.sources.tables import read_table, table_exists, table_path
 
@@ -71,24 +75,38 @@ class Mart:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self._below = Mart(spark, base) if base else None
+        self._folders: dict[str, str] | None = None
 
     # -- reading ---------------------------------------------------------------
 
+    def folders(self) -> dict[str, str]:
+        """Where the tables that were rewritten live now: a folder name for each; read once."""
+        if self._folders is None:
+            self._folders = {}
+            if table_exists(self.spark, self.root, "table_versions"):
+                latest = read_table(self.spark, self.root, "table_versions").groupBy("table_name").agg(F.max_by("folder", "switched_at"))
+                self._folders = {name: folder for name, folder in latest.collect()}
+        return self._folders
+
     def table(self, name: str) -> DataFrame:
         """A stored table, every row as stored (base rows first for an overlay).
 
-        An overlay's own calendar hides the one below it, as it replaces it.
+        An overlay's own calendar hides the one below it, as it replaces it;
+        so does every table that the overlay has rewritten.
         """
-        alone = self.base is None or not table_exists(self.spark, self.base, name)
+        if name in self.folders():
+            return read_table(self.spark, self.root, name, self.folders()[name])
+        alone = self._below is None or not self._below.exists(name)
         if alone or (name in REPLACED_TABLES and table_exists(self.spark, self.root, name)):
             return read_table(self.spark, self.root, name)
-        below = read_table(self.spark, self.base, name)
+        below = self._below.table(name)
         if not table_exists(self.spark, self.root, name):
             return below
         return below.unionByName(read_table(self.spark, self.root, name))
 
     def exists(self, name: str) -> bool:
-        if self.base is not None and table_exists(self.spark, self.base, name):
+        if name in self.folders() or self._below is not None and self._below.exists(name):
             return True
         return table_exists(self.spark, self.root, name)
 
@@ -137,7 +155,30 @@ class Mart:
             writer = ordered.write.mode("append")
         if name in JOB_PARTITIONED:
             writer = writer.partitionBy("job_id")
-        writer.parquet(table_path(self.root, name))
+        writer.parquet(table_path(self.root, self.folders().get(name, name)))
+
+    def rewrite(self, tables: dict[str, DataFrame]) -> None:
+        """Give each of some tables new contents, all at the same moment.
+
+        The new contents are written to new folders and may read the old ones.
+        The switch is one small write at the end: stopped before it, the mart is
+        as it was, and the unfinished folders are never read. The former
+        folders stay until their owner removes them.
+        """
+        folders = {name: f"{name}-{uuid.uuid4().hex}" for name in tables}
+        for name, df in tables.items():
+            writer, columns = df.select(*schema_of(name).fieldNames()), PARTITIONED.get(name, ())
+            if columns:
+                # Rows of a partition come together in few files; a large partition is split.
+                writer = writer.hint("rebalance", *columns)
+            writer.write.partitionBy(*columns).parquet(table_path(self.root, folders[name]))
+        self._switch(folders)
+
+    def _switch(self, folders: dict[str, str]) -> None:
+        now = utc_now()
+        rows = [(name, folder, now) for name, folder in folders.items()]
+        self.append("table_versions", self.spark.createDataFrame(rows, schema_of("table_versions")).coalesce(1))
+        self._folders = self.folders() | folders
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the contents of the calendar; other tables only grow."""

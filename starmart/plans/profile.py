@@ -105,11 +105,12 @@ def _correlation_sql() -> str:
             if x == y:
                 corr = "1.0"
             else:
+                u, v = f"CAST({x} AS DOUBLE)", f"CAST({y} AS DOUBLE)"
+                fixed = " OR ".join(f"(min({c}) = max({c}) AND isfinite(min({c})))" for c in (u, v))
                 corr = (
-                    f"CASE WHEN count(*) < 2 THEN NULL "
-                    f"WHEN max(abs(CAST({x} AS DOUBLE))) = 'inf'::DOUBLE OR max(abs(CAST({y} AS DOUBLE))) = 'inf'::DOUBLE THEN 'nan'::DOUBLE "
-                    f"WHEN regr_sxx(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) = 0 OR regr_syy(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) = 0 THEN NULL "
-                    f"ELSE regr_sxy(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) / sqrt(regr_sxx(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) * regr_syy(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE))) END"
+                    f"CASE WHEN count(*) < 2 OR {fixed} THEN NULL "
+                    f"WHEN NOT (isfinite(min({u})) AND isfinite(max({u})) AND isfinite(min({v})) AND isfinite(max({v}))) THEN 'nan'::DOUBLE "
+                    f"ELSE regr_sxy({v}, {u}) / sqrt(regr_sxx({v}, {u}) * regr_syy({v}, {u})) END"
                 )
             parts.append(
                 f"SELECT '{x}' AS col_x, '{y}' AS col_y, count(*) AS n, CAST({corr} AS DOUBLE) AS corr FROM ({complete})"
@@ -274,3 +275,11 @@ FROM t JOIN kpi_csv k ON k.file_name = t.file_name AND k.line_no = t.line_no
 WHERE NOT ok OR n <> 7 OR (f2 IS NOT NULL AND kpi_date IS NULL) OR (f3 IS NOT NULL AND footfall IS NULL)
    OR (f4 IS NOT NULL AND orders IS NULL) OR (f5 IS NOT NULL AND revenue IS NULL)
    OR (f6 IS NOT NULL AND promo IS NULL)"""
+
+
+DRIVERS = ("footfall", "orders", "staff_hours", "promo")
+
+
+def revenue_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What footfall, orders, staff hours and promotions each contribute to a store's revenue."""
+    return stats.least_squares(_kpis(spark, root), TREND_Y, DRIVERS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators import reports
+from starmart.operators import baskets, reports
 from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_days
 from starmart.plans.mart import Mart
 
@@ -299,3 +299,30 @@ SELECT n AS months, CASE WHEN n >= 2 AND sxx <> 0 THEN sxy / sxx END AS slope,
        my - (CASE WHEN n >= 2 AND sxx <> 0 THEN sxy / sxx END) * mx AS intercept,
        CASE WHEN n >= 2 AND sxx <> 0 AND syy <> 0 THEN sxy * sxy / (sxx * syy) END AS r2
 FROM s"""
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products that the same customers bought, and whether more often than chance."""
+    return baskets.bought_together(_facts(spark, root))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""{_MART},
+bought AS (SELECT DISTINCT customer_id, product_id FROM mart_facts),
+each AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers_both
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, customers_both, a.n AS customers_a, b.n AS customers_b,
+       customers_both * (SELECT count(DISTINCT customer_id) FROM mart_facts)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN each a ON a.product_id = product_a JOIN each b ON b.product_id = product_b"""
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale month's revenue by the month of the load that brought it, with the total so far."""
+    return reports.restatements(_facts(spark, root))
+
+
+REVENUE_RESTATEMENTS_SQL = f"""{_MART},
+m AS (SELECT {_YEAR} AS sale_year, {_MONTH} AS sale_month, CAST(year(timezone('UTC', created_date)) AS INTEGER) AS load_year,
+             CAST(month(timezone('UTC', created_date)) AS INTEGER) AS load_month, count(*) AS sales_count, sum(total_amount) AS revenue
+      FROM mart_facts GROUP BY 1, 2, 3, 4)
+SELECT *, sum(revenue) OVER (PARTITION BY sale_year, sale_month ORDER BY load_year, load_month) AS revenue_so_far FROM m"""

@@ -77,6 +77,16 @@ LOAD_REJECTS = "id bigint, reject_reason string, job_id string"
 QUALITY_HISTORY = (
     "checked_at timestamp, table_name string, issue_count int, position int, issue string"
 )
+# Where a table that was rewritten lives now; the latest row of a table holds.
+TABLE_VERSIONS = "table_name string, folder string, switched_at timestamp"
+# The customer that took over each merged one.
+CUSTOMER_MERGES = "merged_id bigint, customer_id bigint"
+# The mart as one flat table, for tools that can't join.
+SALES_EXPORT = (
+    "sale_id string, date_key int, year int, quarter int, month int, month_name string, "
+    "is_weekend boolean, customer_name string, email string, product_name string, category string, "
+    "quantity bigint, unit_price decimal(18,2), total_amount decimal(18,2), profit decimal(18,3)"
+)
 
 # The six tables of the star schema, in creation order.
 MART_TABLES = {
@@ -90,6 +100,8 @@ MART_TABLES = {
 
 # Tables written partitioned by the load that produced them.
 JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_rejects")
+# Columns that tables are partitioned by.
+PARTITIONED = {"sales_export": ("year", "month")} | dict.fromkeys(JOB_PARTITIONED, ("job_id",))
 # Feed bookkeeping, partitioned by a hash bucket of the file name, so a batch
 # of feed files only reads the partitions of its own files.
 FILE_PARTITIONED = ("feed_ledger", "feed_quarantine")
@@ -104,6 +116,9 @@ ALL_TABLES = {
     "feed_quarantine": FEED_QUARANTINE,
     "quality_history": QUALITY_HISTORY,
     "load_rejects": LOAD_REJECTS,
+    "table_versions": TABLE_VERSIONS,
+    "customer_merges": CUSTOMER_MERGES,
+    "sales_export": SALES_EXPORT,
 }
 
 

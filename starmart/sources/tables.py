@@ -20,12 +20,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a known table with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, folder: str | None = None) -> DataFrame:
+    """Read a known table with its declared schema, from ``folder`` under ``root`` if it is not stored under its name."""
     reader = spark.read
     if name in ALL_TABLES:
         reader = reader.schema(schema_of(name))
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(root, folder or name))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

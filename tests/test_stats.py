@@ -81,7 +81,7 @@ def test_band_is_null_below_three_points(spark):
 def test_t_quantiles():
     from starmart.functions.student_t import t_quantile
 
-    for df, want in [(1, 12.706205), (3, 3.182446), (10, 2.228139), (5998, 1.960360)]:
+    for df, want in [(1, 12.706205), (3, 3.182446), (10, 2.228139), (5998, 1.960360), (1e6, 1.959966), (1e13, 1.959964)]:
         assert t_quantile(0.975, df) == pytest.approx(want, abs=1e-6)
 
 
@@ -120,6 +120,15 @@ def test_exact_quantiles_match_numpy(spark, groups, limit):
                 assert q == pytest.approx(want, rel=1e-12, abs=1e-9)
 
 
+def test_exact_quantiles_of_ten_thousand_groups(spark):
+    df = spark.range(200_000).selectExpr("id % 10000 AS g", "CAST(CASE WHEN id % 10000 = 7 THEN id ELSE id DIV 10000 END AS DOUBLE) AS value")
+    df = df.unionByName(spark.range(50_000).selectExpr("7L AS g", "CAST(-id AS DOUBLE) AS value"))
+    got = {r.g: r.q0 for r in exact_quantiles(df, ["g"], [0.5], max_range_values=5_000).collect()}
+    hot = sorted([float(i) for i in range(7, 200_000, 10_000)] + [-float(i) for i in range(50_000)])
+    assert len(got) == 10_000 and got.pop(7) == (hot[len(hot) // 2 - 1] + hot[len(hot) // 2]) / 2
+    assert set(got.values()) == {9.5}
+
+
 def test_approx_quartiles_are_close_in_rank(spark):
     values = [float(v % 1000) for v in range(20_000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
