@@ -9,6 +9,11 @@ assumes one writer at a time.
 Work that changes stored rows writes whole new tables beside the old ones and
 then appends their places to ``table_versions``, all in one write. Until that
 write is complete every reader sees the old tables.
+
+Loads don't reread history. Staged rows are appended to ``staging_batches``,
+partitioned by the number of loads started before, and a load keeps the rows it
+leaves pending in ``carried_sales``. So the next one reads what the last
+completed load carried over and the batches since.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +29,14 @@ from pyspark.sql import functions as F
 from starmart.operators import audit, load, reports
 from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar
 from starmart.operators.keys import fitted_width, integer_buckets, number_rows
-from starmart.operators.mart_view import mart_rows
-from starmart.schemas import FILE_PARTITIONED, JOB_PARTITIONED, MART_TABLES, PARTITIONED, schema_of
+from starmart.operators.mart_view import completed_jobs, mart_rows
+from starmart.schemas import FILE_PARTITIONED, MART_TABLES, PARTITIONED, schema_of
 from starmart.session import new_work_dir, work_dir
 from starmart.sources.tables import read_table, table_exists, table_path
 
 
+#: Stored tables whose rows make up a table together, where that isn't the one of its name.
+PARTS = {"staging_sales": ("staging_sales", "staging_batches")}
 #: Tables written whole, which hide the table of the same name below an overlay.
 REPLACED_TABLES = ("dim_time",)
 
@@ -97,18 +105,18 @@ class Mart:
         """
         if name in self.folders():
             return read_table(self.spark, self.root, name, self.folders()[name])
-        alone = self._below is None or not self._below.exists(name)
-        if alone or (name in REPLACED_TABLES and table_exists(self.spark, self.root, name)):
-            return read_table(self.spark, self.root, name)
-        below = self._below.table(name)
-        if not table_exists(self.spark, self.root, name):
-            return below
-        return below.unionByName(read_table(self.spark, self.root, name))
+        replaced = name in REPLACED_TABLES and table_exists(self.spark, self.root, name)
+        below = self._below is not None and not replaced and self._below.exists(name)
+        parts = [self._below.table(name)] if below else []
+        own = [part for part in PARTS.get(name, (name,)) if table_exists(self.spark, self.root, part)]
+        parts += [read_table(self.spark, self.root, part) for part in (own if own or below else [name])]
+        columns = schema_of(name).fieldNames() if name in PARTS else ["*"]
+        return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts])
 
     def exists(self, name: str) -> bool:
         if name in self.folders() or self._below is not None and self._below.exists(name):
             return True
-        return table_exists(self.spark, self.root, name)
+        return any(table_exists(self.spark, self.root, part) for part in PARTS.get(name, (name,)))
 
     def mart(self, name: str) -> DataFrame:
         """Rows of a dimension or fact table that belong to completed loads."""
@@ -146,15 +154,20 @@ class Mart:
     # -- writing ---------------------------------------------------------------
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a table, in the table's column order."""
+        """Append rows to a table, in the table's column order; staged rows go to the current batch."""
+        if name == "staging_sales":
+            name, df = "staging_batches", df.withColumn("batch", F.lit(self.last_load_number()))
+        self._write(name, df)
+
+    def _write(self, name: str, df: DataFrame) -> None:
         ordered = df.select(*schema_of(name).fieldNames())
         if name in FILE_PARTITIONED:
             # Rows of a bucket come together in few files; a large bucket is split.
             writer = ordered.hint("rebalance", "file_bucket").write.mode("append").partitionBy("file_bucket")
         else:
             writer = ordered.write.mode("append")
-        if name in JOB_PARTITIONED:
-            writer = writer.partitionBy("job_id")
+        if name in PARTITIONED:
+            writer = writer.partitionBy(*PARTITIONED[name])
         writer.parquet(table_path(self.root, self.folders().get(name, name)))
 
     def rewrite(self, tables: dict[str, DataFrame]) -> None:
@@ -195,7 +208,7 @@ class Mart:
         for name in MART_TABLES:
             if not self.exists(name):
                 empty = self.spark.createDataFrame([], schema_of(name))
-                self.append(name, empty)
+                self._write(name, empty)
         return table_summary(self, list(MART_TABLES))
 
     def populate_calendar(self, start=None, end=None) -> DataFrame:
@@ -255,6 +268,8 @@ class Mart:
         for name in names or list(MART_TABLES):
             if table_exists(self.spark, source_root, name):
                 self.append(name, read_table(self.spark, source_root, name))
+        # Copied facts may be those of rows that this mart holds as pending.
+        self._number_load(None)
 
     def record_status(self, *event) -> None:
         """Append one status event (see ``audit.status_event``) to etl_jobs."""
@@ -290,20 +305,41 @@ class Mart:
             rejects=load.rejects(resolved),
         )
 
-    def _staging(self, created_before: dt.datetime | None) -> DataFrame:
-        staging = self.table("staging_sales")
-        if created_before is not None:
-            staging = staging.where(F.col("created_at") < F.lit(created_before))
-        return staging
+    def last_load_number(self) -> int:
+        """The number of the last load started, 0 before the first."""
+        return (self.table("load_numbers").agg(F.max("load_no")).first()[0] or 0) if self.exists("load_numbers") else 0
+
+    def _number_load(self, job_id: str | None) -> None:
+        """Give a load the next number, which also begins a new batch of staging."""
+        row = [(self.last_load_number() + 1, job_id)]
+        self.append("load_numbers", self.spark.createDataFrame(row, schema_of("load_numbers")))
+
+    def _last_cover(self) -> tuple[int, str] | None:
+        """Number and id of the last completed load, if what it carried over can be relied on."""
+        if not self.exists("load_numbers"):
+            return None
+        done = completed_jobs(self.table("etl_jobs")).withColumn("_done", F.lit(True))
+        usable = self.table("load_numbers").join(done, "job_id", "left").where("_done or job_id is null")
+        last = usable.agg(F.max(F.struct("load_no", "job_id"))).first()[0]
+        return (last.load_no, last.job_id) if last and last.job_id else None
 
     def pending(self, created_before: dt.datetime | None = None) -> DataFrame:
         """Staged rows not processed and without a fact in the mart.
 
-        Every staged row is checked, whatever its id or staging time, so
-        backfills and rows left by a load with a cut-off date are never missed.
-        Only the processed flag and the facts' staging ids are read for it.
+        Whatever their ids or staging times: backfills and rows left by a load
+        with a cut-off date are never missed. Before the first load of its own,
+        a mart compares all staged rows with all facts. After it, only the rows the
+        last completed load carried over and those staged since are read.
         """
-        return load.pending(self._staging(created_before), self.mart("fact_sales"))
+        cover = self._last_cover()
+        if cover is None:
+            rows = load.pending(self.table("staging_sales"), self.mart("fact_sales"))
+        else:
+            columns = schema_of("staging_sales").fieldNames()
+            since = self.table("staging_batches").where(F.col("batch") >= cover[0]).where("not processed") if self.exists("staging_batches") else None
+            rows = self.table("carried_sales").where(F.col("job_id") == cover[1]).select(*columns)
+            rows = rows if since is None else rows.unionByName(since.select(*columns))
+        return rows if created_before is None else rows.where(F.col("created_at") < F.lit(created_before))
 
     def load(
         self, as_of: dt.datetime | None = None, created_before: dt.datetime | None = None
@@ -319,6 +355,7 @@ class Mart:
         start = utc_now()
         self.record_status(job_id, audit.RUNNING, start)
         try:
+            self._number_load(job_id)
             result = self._load(job_id, as_of, created_before)
         except Exception as exc:  # the run is recorded as FAILED, then reported
             self.record_status(job_id, audit.FAILED, start, utc_now(), 0, 0, str(exc))
@@ -338,8 +375,10 @@ class Mart:
         the joins behind them. The folder is gone when the load ends.
         """
         with work_dir(self.spark, "load") as work:
-            self.pending(created_before).write.parquet(f"{work}/pending.parquet")
-            pending_rows = self.spark.read.schema(schema_of("staging_sales")).parquet(f"{work}/pending.parquet")
+            self.pending().write.parquet(f"{work}/pending.parquet")
+            all_pending = self.spark.read.schema(schema_of("staging_sales")).parquet(f"{work}/pending.parquet")
+            in_time = F.lit(True) if created_before is None else F.coalesce(F.col("created_at") < F.lit(created_before), F.lit(False))
+            pending_rows = all_pending.where(in_time)
             new_customers = self.new_members(load.CUSTOMER_DIM, pending_rows)
             new_products = self.new_members(load.PRODUCT_DIM, pending_rows)
             self.append("dim_customers", customer_rows(new_customers, job_id, as_of))
@@ -356,6 +395,8 @@ class Mart:
             self.append("fact_sales", facts)
             refused = resolved.where(F.col("reject_reason").isNotNull())
             self.append("load_rejects", refused.select("id", "reject_reason", F.lit(job_id).alias("job_id")))
+            carried = refused.select(*all_pending.columns).unionByName(all_pending.where(~in_time))
+            self.append("carried_sales", carried.withColumn("job_id", F.lit(job_id)))
             refusals = F.count("reject_reason")
             loaded, rejected = resolved.agg(F.count(F.lit(1)) - refusals, refusals).first()
         refused = self.table("load_rejects").where(F.col("job_id") == job_id).select("id", "reject_reason")
@@ -365,7 +406,7 @@ class Mart:
             loaded,
             rejected,
             self.table("fact_sales").where(F.col("job_id") == job_id),
-            load.rejects(self.table("staging_sales").join(refused, "id")),
+            load.rejects(self.table("carried_sales").where(F.col("job_id") == job_id).join(refused, "id")),
         )
 
 

@@ -73,6 +73,13 @@ FEED_LEDGER = (
     "file_bucket int"
 )
 FEED_QUARANTINE = "file_name string, line_no int, failed_column string, value string, file_bucket int"
+# Staged rows as appended, by the number of loads started before: those of an earlier batch than
+# the last completed load were covered by it.
+STAGING_BATCHES = STAGING_SALES + ", batch int"
+# The number of each load, given when it starts; a row without a load makes the next one look at every row.
+LOAD_NUMBERS = "load_no int, job_id string"
+# Rows that a load left pending, in full: refused, or staged after its cut-off.
+CARRIED_SALES = STAGING_SALES + ", job_id string"
 LOAD_REJECTS = "id bigint, reject_reason string, job_id string"
 QUALITY_HISTORY = (
     "checked_at timestamp, table_name string, issue_count int, position int, issue string"
@@ -99,9 +106,9 @@ MART_TABLES = {
 }
 
 # Tables written partitioned by the load that produced them.
-JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_rejects")
+JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_rejects", "carried_sales")
 # Columns that tables are partitioned by.
-PARTITIONED = {"sales_export": ("year", "month")} | dict.fromkeys(JOB_PARTITIONED, ("job_id",))
+PARTITIONED = {"sales_export": ("year", "month"), "staging_batches": ("batch",)} | dict.fromkeys(JOB_PARTITIONED, ("job_id",))
 # Feed bookkeeping, partitioned by a hash bucket of the file name, so a batch
 # of feed files only reads the partitions of its own files.
 FILE_PARTITIONED = ("feed_ledger", "feed_quarantine")
@@ -116,6 +123,9 @@ ALL_TABLES = {
     "feed_quarantine": FEED_QUARANTINE,
     "quality_history": QUALITY_HISTORY,
     "load_rejects": LOAD_REJECTS,
+    "staging_batches": STAGING_BATCHES,
+    "load_numbers": LOAD_NUMBERS,
+    "carried_sales": CARRIED_SALES,
     "table_versions": TABLE_VERSIONS,
     "customer_merges": CUSTOMER_MERGES,
     "sales_export": SALES_EXPORT,
