@@ -4,7 +4,7 @@ The leaves of a piece's tree hold, for each symbol, the merge rank of the pair
 it forms with the next one; a node holds the lowest rank below it, leftmost
 first. The root therefore names the next merge. A merge changes three leaves,
 updated in logarithmic time, until no pair can be merged. The trees of many
-pieces are rows of one array and advance together.
+short pieces are rows of one array and advance together.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from starmart.sources.tables import read_table
 #: The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHARS_AT_ONCE = 1_000_000
-TABLE_PIECES = 500_000
+TABLE_PIECES = 300_000
+#: Longer pieces are merged one at a time.
+LONG_PIECE = 2_048
 _NONE = np.iinfo(np.int64).max
 
 
@@ -62,6 +64,7 @@ class Codec:
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        self.rank_of = dict(zip(self.keys.tolist(), self.order.tolist()))
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's merge, or ``_NONE`` where there is none (a negative symbol joins nothing)."""
@@ -73,9 +76,11 @@ class Codec:
         """Token ids of each piece, as little-endian 32-bit integers."""
         out: list[bytes] = [b""] * len(pieces)
         lengths = np.array([len(p) for p in pieces])
+        for i in np.flatnonzero(lengths > LONG_PIECE).tolist():
+            out[i] = self._merge_long(pieces[i])
         classes = np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
-        for k in np.unique(classes).tolist():
-            rows = np.flatnonzero(classes == k)
+        for k in np.unique(classes[lengths <= LONG_PIECE]).tolist():
+            rows = np.flatnonzero((classes == k) & (lengths <= LONG_PIECE))
             for part in np.array_split(rows, max(1, len(rows) * 2**k // 2**20)):
                 for row, ids in zip(part, self._merge_trees([pieces[i] for i in part], 2**k)):
                     out[row] = ids
@@ -115,6 +120,42 @@ class Codec:
         cuts = np.concatenate([[0], np.cumsum(kept.sum(1))]) * 4
         return [ids[i:j] for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        """``_merge_trees`` for one piece, with plain integers and a flat list as the tree."""
+        n, width = len(piece), 1 << (len(piece) - 1).bit_length()
+        first = self.first_symbols[np.frombuffer(piece, np.uint8)]
+        ranks = self.ranks(first[:-1], first[1:])
+        levels = [np.full(width, _NONE)]
+        levels[0][: n - 1] = np.where(ranks == _NONE, _NONE, ranks * width + np.arange(n - 1))
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        tree = [_NONE, *np.concatenate(levels[::-1]).tolist()]
+        symbols, merged, rank_of = first.tolist(), self.merged.tolist(), self.rank_of
+        before, after = list(range(-1, n)), list(range(1, n + 1))
+
+        def renew(leaf: int) -> None:
+            then = after[leaf]
+            rank = rank_of.get(symbols[leaf] << 32 | symbols[then]) if symbols[leaf] >= 0 and then < n else None
+            node = leaf + width
+            tree[node] = _NONE if rank is None else rank * width + leaf
+            while node > 1:
+                lowest = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == lowest:
+                    return
+                tree[node] = lowest
+
+        while tree[1] != _NONE:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            symbols[at], symbols[gone], after[at] = merged[rank], -1, after[gone]
+            before[after[at]] = at
+            renew(gone)
+            renew(at)
+            if before[at] >= 0:
+                renew(before[at])
+        return np.array([s for s in symbols if s >= 0], "<u4").tobytes()
+
     @staticmethod
     def _set(tree: np.ndarray, rows: np.ndarray, leaves: np.ndarray, ranks: np.ndarray, width: int) -> None:
         """Give one leaf of each tree a new rank and renew the nodes above it."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import bound
-from starmart.llm.stored import stored
+from starmart.session import stored
 from starmart.sources.tables import read_table
 
 SPACE = r"[ \t-\r]+"
@@ -86,13 +86,20 @@ def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Boilerplate lines of each distinct text of a host, as ``line_hashes`` gives them.
 
     A line is boilerplate if more than ``MOST_DOCUMENTS`` documents of the host
-    hold it, however many the host has. Returns ``host_hash``, ``text_hash``
+    hold it, however many the host has. Rows of one document count once for
+    each text. Returns ``host_hash``, ``text_hash``
     and the array ``boilerplate`` where there are any.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.array_distinct(F.array_compact(line_hashes(F.split(text, "\n"))))
-    rows = docs.select(F.xxhash64(F.col(host)).alias("host_hash"), F.xxhash64(text).alias("text_hash"), F.explode(lines).alias("line"))
+    keys = [F.xxhash64(F.col(host)).alias("host_hash"), F.xxhash64(text).alias("text_hash")]
+    rows = docs.select(*keys, F.explode(lines).alias("line"))
     rows = stored(rows.groupBy("host_hash", "text_hash", "line").agg(F.count("*").alias("documents")), "lines")
+    copies = docs.select(*keys, "doc_id").groupBy("host_hash", "text_hash", "doc_id").agg(F.count("*").alias("n"))
+    extra = stored(copies.where("n > 1").groupBy("host_hash", "text_hash").agg(F.sum(F.col("n") - 1).alias("extra")), "repeated-rows")
+    if not extra.isEmpty():
+        known = rows.join(extra, ["host_hash", "text_hash"], "left")
+        rows = known.withColumn("documents", F.col("documents") - F.coalesce("extra", F.lit(0))).drop("extra")
     frequent = rows.groupBy("host_hash", "line").agg(F.sum("documents").alias("holders")).where(F.col("holders") > MOST_DOCUMENTS)
     found = rows.join(frequent.select("host_hash", "line"), ["host_hash", "line"])
     return found.groupBy("host_hash", "text_hash").agg(F.collect_list("line").alias("boilerplate"))

@@ -34,8 +34,7 @@ FOLDS = str.maketrans(
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clown school", "class clown", "pond scum")
 
 SAMPLE_DOCUMENTS = 10_000
-MAX_CANDIDATES = 20_000
-TERM_LENGTHS = range(4, 13)
+TERM_LENGTHS = range(3, 13)
 PREDICTED_FROM = 0.7
 LEAST_LOG_ODDS = 2.0
 
@@ -87,7 +86,7 @@ def word_starts(text: str) -> set[str]:
 
 
 def learn_lexicon(sample: DataFrame) -> Lexicon:
-    """Learn terms and weights from ``text`` and ``label`` (1: toxic) of a bounded sample.
+    """Learn terms and weights from ``text`` and ``label`` (1: toxic) of a bounded sample, whose size also bounds the terms.
 
     A term is a word beginning far more common in toxic than in other
     documents. Support counts distinct sketches, not documents, so copies of
@@ -109,7 +108,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     n_toxic, n_clean = toxic.count(), clean.count()
     counted = toxic.mapInPandas(support, "term string, sketch long").groupBy("term").agg(F.count_distinct("sketch").alias("n"))
     least = max(3, n_toxic // 50)
-    top = {r.term: r.n for r in counted.where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(MAX_CANDIDATES).collect()}
+    top = {r.term: r.n for r in counted.where(F.col("n") >= least).collect()}
     shared = spark.sparkContext.broadcast(frozenset(top))
 
     def occurrences(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

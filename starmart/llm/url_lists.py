@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of a URL without port or user; null where there is none."""
-    return F.nullif(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    """Lower-case host of a URL without port, user or final dot; null where there is none."""
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1)
+    return F.nullif(F.regexp_replace(F.lower(host), r"\.$", ""), F.lit(""))
 
 
 def domains_of(host: Column) -> Column:
-    """The host and its parent domains down to two labels; the host alone where it has fewer."""
+    """The host and its parent domains down to two labels; the host alone where it has fewer or is an IP address."""
     labels = F.split(host, r"\.")
-    longest = F.greatest(F.size(labels) - 1, F.lit(1))
+    address = host.rlike(r"^[0-9.]+$|^\[")
+    longest = F.when(address, 1).otherwise(F.greatest(F.size(labels) - 1, F.lit(1)))
     return F.transform(F.sequence(F.lit(1), longest), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
@@ -32,7 +34,7 @@ def active_intervals(changes: DataFrame) -> DataFrame:
     day are ignored. ``active_to`` is null while the entry still stands.
     """
     known = changes.where("domain is not null and changed_on is not null")
-    days = known.groupBy("list_name", F.lower("domain").alias("domain"), F.to_date("changed_on").alias("active_from")).agg(F.max("added").alias("added"))
+    days = known.groupBy("list_name", F.regexp_replace(F.lower("domain"), r"\.$", "").alias("domain"), F.to_date("changed_on").alias("active_from")).agg(F.max("added").alias("added"))
     later = F.lead("active_from").over(Window.partitionBy("list_name", "domain").orderBy("active_from"))
     return days.withColumn("active_to", later).where("added").drop("added")
 

@@ -17,7 +17,7 @@ from starmart.llm.quality import document_quality
 from starmart.llm.repeated_lines import judged
 from starmart.llm.token_counts import token_counts
 from starmart.llm.token_files import read_token_files, write_token_files
-from starmart.llm.toxicity import document_toxicity
+from starmart.llm.toxicity import document_toxicity, learn_lexicon
 from starmart.llm.url_lists import judged_captures
 from starmart.session import new_work_dir
 
@@ -168,6 +168,35 @@ def test_repeated_passages_deplete_documents_of_small_and_hot_hosts(spark):
     assert got[20].cleaned == rows[6][1] and got[20].n_removed == 0
 
 
+def test_repeated_rows_of_a_document_are_no_habit_of_a_host(spark):
+    text = " ".join(words(11, 80))
+    rows = [(1, text, "small", None)] * 3 + [(2 + i, text, "hot", None) for i in range(3)]
+    assert {(r.doc_id, r.kept) for r in judged(spark.createDataFrame(rows, SCHEMA)).collect()} == {(1, True), (2, False), (3, False), (4, False)}
+
+
+def test_long_unbroken_words_encode_as_in_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    source = random.Random(8)
+    texts = ["".join(source.choice("etaoinshr") for _ in range(n)) for n in (2_048, 2_049, 200_000)] + ["é" * 3_000, "a" * 5_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: r.ids for r in docs.select("i", encode_texts(F.col("text"), path).alias("ids")).collect()}
+    assert got == {i: tokenizer(path).encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
+def test_ip_addresses_have_no_parent_domains(spark):
+    changes = [("l", d, dt.date(2024, 1, 1), True) for d in ("2.3.4", "bad.org", "1.2.3.9", "ends.org.")]
+    urls = ["http://1.2.3.4/", "http://1.2.3.9:80/", "http://bad.org./", "http://u@[::1]:80/x", "http://www.ends.org"]
+    captures = spark.createDataFrame([(i, u, dt.datetime(2024, 2, 1)) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    changes = spark.createDataFrame(changes, "list_name string, domain string, changed_on date, added boolean")
+    got = {r.page_id: (r.host, r.blocked) for r in judged_captures(captures, changes).collect()}
+    assert got == {0: ("1.2.3.4", False), 1: ("1.2.3.9", True), 2: ("bad.org", True), 3: ("[::1]", False), 4: ("www.ends.org", True)}
+
+
+def test_toxic_words_of_three_letters_are_learned(spark):
+    rows = [(" ".join([*words(i, 30), "zot" if i % 2 else "fine"]), i % 2) for i in range(120)]
+    assert "zot" in learn_lexicon(spark.createDataFrame(rows, "text string, label int")).weights
+
+
 def test_captures_meet_the_lists_of_their_day(spark):
     day = dt.date
     changes = [("spam", "Bad.org", day(2024, 1, 5), True), ("spam", "bad.org", day(2024, 2, 5), False), ("ads", "x.bad.org", day(2024, 2, 1), True), ("ads", None, day(2024, 1, 1), True)]
