@@ -8,7 +8,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 
 
-
 def sentence(source, words, n):
     return " ".join(source.choice(words) for _ in range(n))
 
