@@ -28,7 +28,7 @@ from starmart.sources.tables import read_table
 #: The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHARS_AT_ONCE = 1_000_000
-TABLE_PIECES = 300_000
+TABLE_PIECES = 400_000
 #: Longer pieces are merged one at a time.
 LONG_PIECE = 2_048
 _NONE = np.iinfo(np.int64).max
@@ -175,8 +175,8 @@ class Codec:
             table.clear()
         cut = [self.special.split(t or "") if self.special else [t or ""] for t in texts]
         pieces = [[PIECE.findall(part) for part in parts[::2]] for parts in cut]
-        new = {p: SPLIT.findall(p) for p in set(chain.from_iterable(chain.from_iterable(pieces))) - table.keys()}
-        words = list({w for found in new.values() for w in found} - table.keys())
+        new = {p: SPLIT.findall(p) for p in set(chain.from_iterable(chain.from_iterable(pieces))) if p not in table}
+        words = [w for w in {w for found in new.values() for w in found} if w not in table]
         table.update(zip(words, self.merge([w.encode("utf-8", "surrogatepass") for w in words])))
         table.update([(p, b"".join(map(table.__getitem__, found))) for p, found in new.items()])
         out = []
