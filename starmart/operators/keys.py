@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import stored
+
 # Rows per bucket when buckets are cut from a unique integer key.
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
@@ -67,3 +69,24 @@ def number_rows(
         (F.col("_offset") + F.row_number().over(inside) - F.lit(1) + F.lit(start)).cast("bigint"),
     )
     return numbered.drop(*bucket_names, "_offset")
+
+
+def sum_before(df: DataFrame, group: str, order_by: Sequence[str], amount: Column) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the earlier rows of the same group.
+
+    ``order_by`` must be unique within a group, and ``group`` never NULL. Rows
+    are spread by ranges of group and order, so a group may be of any size. Only
+    groups cut by the end of a range, at most two per range, need the sums of
+    their earlier ranges, which are broadcast.
+    """
+    ranged = df.withColumn("_amount", amount).repartitionByRange(group, *order_by)
+    ranged = stored(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    ends = ranged.groupBy("_range").agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+    cut = ranged.join(F.broadcast(ends.select(F.explode("_ends").alias(group)).distinct()), group, "left_semi")
+    sums = cut.groupBy(group, "_range").agg(F.sum("_amount").alias("_sum"))
+    so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(group, "_range", F.sum("_sum").over(so_far.partitionBy(group).orderBy("_range")).alias("_offset"))
+    inside = F.sum("_amount").over(so_far.partitionBy(group, "_range").orderBy(*order_by))
+    placed = ranged.withColumn("_inside", inside).join(F.broadcast(offsets), [group, "_range"], "left")
+    before = F.coalesce("_inside", F.lit(0)) + F.coalesce("_offset", F.lit(0))
+    return placed.select(*df.columns, before.alias("before"))

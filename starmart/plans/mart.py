@@ -103,20 +103,40 @@ class Mart:
         An overlay's own calendar hides the one below it, as it replaces it;
         so does every table that the overlay has rewritten.
         """
+        parts = self.parts_of(name) or [name]
+        columns = schema_of(name).fieldNames() if name in PARTS else ["*"]
+        return reduce(DataFrame.unionByName, [self.part(part).select(*columns) for part in parts])
+
+    def part(self, name: str) -> DataFrame:
+        """One stored table, without the others that make up a table with it (see ``PARTS``)."""
         if name in self.folders():
             return read_table(self.spark, self.root, name, self.folders()[name])
-        replaced = name in REPLACED_TABLES and table_exists(self.spark, self.root, name)
-        below = self._below is not None and not replaced and self._below.exists(name)
-        parts = [self._below.table(name)] if below else []
-        own = [part for part in PARTS.get(name, (name,)) if table_exists(self.spark, self.root, part)]
-        parts += [read_table(self.spark, self.root, part) for part in (own if own or below else [name])]
-        columns = schema_of(name).fieldNames() if name in PARTS else ["*"]
-        return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts])
+        own = table_exists(self.spark, self.root, name)
+        if self._below is None or own and name in REPLACED_TABLES or not self._below._has(name):
+            return read_table(self.spark, self.root, name)
+        below = self._below.part(name)
+        return below.unionByName(read_table(self.spark, self.root, name)) if own else below
+
+    def _has(self, part: str) -> bool:
+        return part in self.folders() or self._below is not None and self._below._has(part) or table_exists(self.spark, self.root, part)
 
     def exists(self, name: str) -> bool:
-        if name in self.folders() or self._below is not None and self._below.exists(name):
-            return True
-        return any(table_exists(self.spark, self.root, part) for part in PARTS.get(name, (name,)))
+        return bool(self.parts_of(name))
+
+    def parts_of(self, name: str) -> list[str]:
+        """The stored tables that make up a table."""
+        return [part for part in PARTS.get(name, (name,)) if self._has(part)]
+
+    def retired_folders(self) -> list[str]:
+        """Folders under ``root`` with former contents of rewritten tables, which nothing reads any more.
+
+        Their owner may remove them; after an erasure they must go, as they hold what was erased.
+        """
+        if not self.folders():
+            return []
+        written = {r.folder for r in read_table(self.spark, self.root, "table_versions").select("folder").distinct().collect()}
+        plain = {name for name in self.folders() if table_exists(self.spark, self.root, name)}
+        return [table_path(self.root, folder) for folder in sorted((written | plain) - set(self.folders().values()))]
 
     def mart(self, name: str) -> DataFrame:
         """Rows of a dimension or fact table that belong to completed loads."""
@@ -163,7 +183,7 @@ class Mart:
         ordered = df.select(*schema_of(name).fieldNames())
         if name in FILE_PARTITIONED:
             # Rows of a bucket come together in few files; a large bucket is split.
-            writer = ordered.hint("rebalance", "file_bucket").write.mode("append").partitionBy("file_bucket")
+            writer = ordered.hint("rebalance", "file_bucket").write.mode("append")
         else:
             writer = ordered.write.mode("append")
         if name in PARTITIONED:
@@ -269,7 +289,7 @@ class Mart:
             if table_exists(self.spark, source_root, name):
                 self.append(name, read_table(self.spark, source_root, name))
         # Copied facts may be those of rows that this mart holds as pending.
-        self._number_load(None)
+        self.forget_covered()
 
     def record_status(self, *event) -> None:
         """Append one status event (see ``audit.status_event``) to etl_jobs."""
@@ -309,6 +329,10 @@ class Mart:
         """The number of the last load started, 0 before the first."""
         return (self.table("load_numbers").agg(F.max("load_no")).first()[0] or 0) if self.exists("load_numbers") else 0
 
+    def forget_covered(self) -> None:
+        """Make the next load compare all staged rows with all facts, whatever earlier loads covered."""
+        self._number_load(None)
+
     def _number_load(self, job_id: str | None) -> None:
         """Give a load the next number, which also begins a new batch of staging."""
         row = [(self.last_load_number() + 1, job_id)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators import baskets, reports
+from starmart.operators import baskets, reports, scores
 from starmart.operators.calendar import DEFAULT_END, DEFAULT_START, build_calendar, calendar_days
 from starmart.plans.mart import Mart
 
@@ -219,6 +219,20 @@ SELECT customer_id, min(date_key) AS first_date_key, max(date_key) AS last_date_
 FROM mart_facts GROUP BY customer_id"""
 
 
+def customer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    return scores.customer_scores(_facts(spark, root))
+
+
+CUSTOMER_SCORES_SQL = f"""{_MART},
+c AS (SELECT customer_id, max(date_key) AS last_date_key, count(*) AS orders, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS total_spent
+      FROM mart_facts GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_date_key) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM c"""
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers of each first-purchase month who buy in each later month."""
     return reports.cohort_retention(_facts(spark, root))

@@ -107,11 +107,11 @@ MART_TABLES = {
 
 # Tables written partitioned by the load that produced them.
 JOB_PARTITIONED = ("dim_customers", "dim_products", "fact_sales", "load_rejects", "carried_sales")
-# Columns that tables are partitioned by.
-PARTITIONED = {"sales_export": ("year", "month"), "staging_batches": ("batch",)} | dict.fromkeys(JOB_PARTITIONED, ("job_id",))
 # Feed bookkeeping, partitioned by a hash bucket of the file name, so a batch
 # of feed files only reads the partitions of its own files.
 FILE_PARTITIONED = ("feed_ledger", "feed_quarantine")
+# Columns that tables are partitioned by.
+PARTITIONED = {"sales_export": ("year", "month"), "staging_batches": ("batch",)} | dict.fromkeys(JOB_PARTITIONED, ("job_id",)) | dict.fromkeys(FILE_PARTITIONED, ("file_bucket",))
 FILE_BUCKETS = 256
 
 ALL_TABLES = {
