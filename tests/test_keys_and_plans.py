@@ -89,3 +89,22 @@ def test_hot_lookup_equals_plain_join(spark):
     plain = {tuple(r) for r in lookup_key(rows, members, CUSTOMER_DIM).select("id", "customer_id").collect()}
     assert split == plain and len(split) == 302
     assert (1, 3) in split and (1000, None) in split and (1001, None) in split
+
+
+def test_loads_broadcast_no_whole_table(spark):
+    from starmart.operators import load
+
+    rows = spark.range(50).selectExpr(
+        "id", "concat('Name ', id) AS customer_name", "concat('u', id, '@example.com') AS customer_email", "false AS processed"
+    )
+    members = spark.range(30).selectExpr(
+        "id + 1 AS customer_id", "concat('Name ', id) AS customer_name", "concat('u', id, '@example.com') AS email"
+    )
+    facts = spark.range(10).selectExpr("id AS staging_id")
+    pending = load.pending(rows, facts)
+    new = load.new_members(rows, members, load.CUSTOMER_DIM, 31)
+    keyed = load.lookup_key(rows, members, load.CUSTOMER_DIM)
+    assert (pending.count(), new.count(), keyed.where("customer_id IS NOT NULL").count()) == (40, 20, 30)
+    for frame in (pending, new, keyed):
+        frame.collect()
+        assert "Broadcast" not in _plan(frame)
