@@ -95,6 +95,25 @@ def test_running_aggregates_count_lines_once(spark):
     assert counts == {"a.csv": (2, 1, 0, 0, 0), "b.csv": (3, 0, 0, 1, 1)}
 
 
+def test_running_totals_keep_one_state_store(spark):
+    mart, landing = fresh(spark)
+    land(spark, landing, "a-1", FILE_A, 1_000_000)
+    land(spark, landing, "b-1", FILE_B, 1_000_010)
+    for totals, keys in ((feed_stream.running_revenue, ["year", "month"]),):
+        results = new_work_dir(spark, "totals")
+        stream = feed_stream.read_feed(spark, landing, 1)
+        query = feed_stream.write_updates(totals(stream), results, new_work_dir(spark, "ckpt"), feed_stream.AVAILABLE_NOW)
+        query.awaitTermination()
+        # Every store writes files in every micro-batch; only the lines seen need one.
+        assert [s.operatorName for s in query.lastProgress.stateOperators] == ["dedupe"]
+        once = sorted(map(str, feed_stream.latest_results(spark, results, keys).collect()))
+        # A micro-batch replayed after a restart writes its rows again.
+        again = new_work_dir(spark, "again")
+        spark.read.parquet(results).where("_batch = 1").write.parquet(again)
+        spark.read.parquet(again).write.mode("append").parquet(results)
+        assert sorted(map(str, feed_stream.latest_results(spark, results, keys).collect())) == once
+
+
 def test_replayed_batch_adds_nothing(spark):
     from starmart.plans.staging import stage_feed
 
