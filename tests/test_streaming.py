@@ -99,7 +99,7 @@ def test_running_totals_keep_one_state_store(spark):
     mart, landing = fresh(spark)
     land(spark, landing, "a-1", FILE_A, 1_000_000)
     land(spark, landing, "b-1", FILE_B, 1_000_010)
-    for totals, keys in ((feed_stream.running_revenue, ["year", "month"]),):
+    for totals, keys in ((feed_stream.running_revenue, ["year", "month"]), (feed_stream.file_quality_counts, ["file_name"])):
         results = new_work_dir(spark, "totals")
         stream = feed_stream.read_feed(spark, landing, 1)
         query = feed_stream.write_updates(totals(stream), results, new_work_dir(spark, "ckpt"), feed_stream.AVAILABLE_NOW)
