@@ -95,6 +95,23 @@ def test_running_aggregates_count_lines_once(spark):
     assert counts == {"a.csv": (2, 1, 0, 0, 0), "b.csv": (3, 0, 0, 1, 1)}
 
 
+def test_only_unbroken_runs_skip_the_search_for_ids(spark, monkeypatch):
+    searches = []
+    search = feed_stream.first_free_id
+    monkeypatch.setattr(feed_stream, "first_free_id", lambda mart: searches.append(mart) or search(mart))
+    mart, landing = fresh(spark)
+    land(spark, landing, "a-1", FILE_A, 1_000_000)
+    land(spark, landing, "b-1", FILE_B, 1_000_010)
+    feed_stream.stream_staging(mart, landing, new_work_dir(spark, "ckpt"), feed_stream.AVAILABLE_NOW, 1).awaitTermination()
+    assert len(searches) == 1
+    # Between the micro-batches of an hourly stream, others may stage.
+    stage = feed_stream._stager(mart, feed_stream.DEFAULT_TRIGGER)
+    stage(spark.createDataFrame([feed_line("c.csv", 1, 6, "c@example.com")], schema_of("sale_feed")))
+    mart.stage(mart.table("staging_sales").where("id = 1").drop("id"))
+    stage(spark.createDataFrame([feed_line("d.csv", 1, 7, "d@example.com")], schema_of("sale_feed")))
+    assert sorted(r.id for r in mart.table("staging_sales").select("id").collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_running_totals_keep_one_state_store(spark):
     mart, landing = fresh(spark)
     land(spark, landing, "a-1", FILE_A, 1_000_000)
