@@ -146,3 +146,30 @@ def test_replayed_batch_adds_nothing(spark):
     assert mart.table("staging_sales").count() == 3
     flags = {r.id: r.processed for r in mart.processed_flags().collect()}
     assert flags == {1: True, 2: False, 3: True}
+
+
+def test_checkpoints_on_a_local_disk_are_plain_files(spark):
+    _, landing = fresh(spark)
+    land(spark, landing, "a-1", FILE_A, 1_000_000)
+    used = []
+
+    def run():
+        def each(batch, _):
+            used.append({name: batch.sparkSession.conf.get(name) for name in feed_stream.LOCAL_FILES})
+
+        feed_stream._start(
+            feed_stream.read_feed(spark, landing), each, new_work_dir(spark, "ckpt"), feed_stream.AVAILABLE_NOW
+        ).awaitTermination()
+
+    run()
+    assert used == [feed_stream.LOCAL_FILES]
+    # The session itself is as before, and what it has chosen holds for its streams.
+    assert not feed_stream.LOCAL_FILES.keys() & spark.conf.getAll.keys()
+    checksums = "spark.sql.streaming.checkpoint.fileChecksum.enabled"
+    spark.conf.set(checksums, "true")
+    try:
+        run()
+        assert used[1] == feed_stream.LOCAL_FILES | {checksums: "true"}
+        assert spark.conf.get(checksums) == "true"
+    finally:
+        spark.conf.unset(checksums)
