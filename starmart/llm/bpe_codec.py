@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,11 @@ from starmart.sources.tables import read_table
 
 #: The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CHARS_AT_ONCE = 1_000_000
+#: Bytes of text, or ids, that are unpacked at a time.
+UNPACKED_AT_ONCE = 500_000
 TABLE_PIECES = 400_000
+#: Leaves of the trees that are merged together; each takes about 100 bytes for a moment.
+LEAVES_AT_ONCE = 2**17
 #: Longer pieces are merged one at a time.
 LONG_PIECE = 2_048
 _NONE = np.iinfo(np.int64).max
@@ -81,7 +85,7 @@ class Codec:
         classes = np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
         for k in np.unique(classes[lengths <= LONG_PIECE]).tolist():
             rows = np.flatnonzero((classes == k) & (lengths <= LONG_PIECE))
-            for part in np.array_split(rows, max(1, len(rows) * 2**k // 2**20)):
+            for part in np.array_split(rows, max(1, len(rows) * 2**k // LEAVES_AT_ONCE)):
                 for row, ids in zip(part, self._merge_trees([pieces[i] for i in part], 2**k)):
                     out[row] = ids
         return out
@@ -201,6 +205,17 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+def _in_parts(batch: pa.Array, size: int = UNPACKED_AT_ONCE) -> Iterator[pa.Array]:
+    """The values of a batch in runs that end with the value that reaches ``size`` bytes or items, so few are unpacked at once."""
+    lengths = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = done = 0
+    while start < len(batch):
+        end = min(int(np.searchsorted(ends, done + size)) + 1, len(batch))
+        yield batch.slice(start, end - start)
+        start, done = end, int(ends[end - 1])
+
+
 def encode_texts(text: Column, path: str) -> Column:
     """Token ids of ``text`` (null: none) by the tokenizers file at ``path``, as ``array<int>``."""
 
@@ -208,16 +223,10 @@ def encode_texts(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table: dict[str, bytes] = {}
         for batch in batches:
-            texts, ids, part, size = batch.to_pylist(), [], [], 0
-            for value in texts:
-                part.append(value)
-                size += len(value or "")
-                if size >= CHARS_AT_ONCE:
-                    ids += codec(path).encode(part, table)
-                    part, size = [], 0
-            ids += codec(path).encode(part, table)
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+            for part in _in_parts(batch):
+                ids = codec(path).encode(part.to_pylist(), table)
+                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
 
     return encode(text)
 
@@ -228,7 +237,8 @@ def decode_ids(ids: Column, path: str) -> Column:
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if i.values is None else codec(path).decode(i.values.to_numpy(zero_copy_only=False)) for i in batch], pa.string())
+            for part in _in_parts(batch):
+                yield pa.array([None if i.values is None else codec(path).decode(i.values.to_numpy(zero_copy_only=False)) for i in part], pa.string())
 
     return decode(ids)
 
