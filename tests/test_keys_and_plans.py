@@ -108,3 +108,23 @@ def test_loads_broadcast_no_whole_table(spark):
     for frame in (pending, new, keyed):
         frame.collect()
         assert "Broadcast" not in _plan(frame)
+
+
+def test_steps_of_every_load_broadcast_nothing(spark):
+    from starmart.operators import load
+    from starmart.operators.mart_view import mart_rows
+
+    # Made-up members of three jobs, one of which failed and one of which is unknown.
+    members = spark.range(90).selectExpr(
+        "id + 1 AS customer_id", "concat('u', id, '@example.com') AS email", "concat('job ', id % 3) AS job_id"
+    )
+    jobs = spark.createDataFrame([("job 0", "COMPLETED"), ("job 0", "COMPLETED"), ("job 1", "FAILED")], "job_id string, status string")
+    mine = mart_rows(members, jobs, "customer_id")
+    assert sorted(mine.collect()) == sorted(mart_rows(members, jobs).collect()) and mine.count() == 30
+
+    rows = spark.range(60).selectExpr("id", "concat('u', id % 6, '@example.com') AS customer_email")
+    keyed = load.lookup_key(rows, members, load.CUSTOMER_DIM, ["u0@example.com", "u1@example.com"])
+    assert {(r.id, r.customer_id) for r in keyed.collect()} == {(i, i % 6 + 1) for i in range(60)}
+    for frame in (mine, keyed):
+        frame.collect()
+        assert "Broadcast" not in _plan(frame)
