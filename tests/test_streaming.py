@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from starmart.plans import mart as mart_plans
 from starmart.plans.mart import Mart
 from starmart.schemas import schema_of
 from starmart.session import new_work_dir
@@ -74,6 +75,31 @@ def test_stream_load_equals_batch_loads(spark):
     assert [(r.id, r.reject_reason) for r in rejects] == [(2, "customer")]
 
 
+def test_later_loads_of_a_run_do_not_search_the_mart_again(spark, monkeypatch):
+    mart, landing = fresh(spark)
+    # Made up for the test: a@ buys in every file, and a refused line waits from the first one on.
+    for i in range(3):
+        rows = [feed_line(f"{i}.csv", 1, i, "a@example.com"), feed_line(f"{i}.csv", 2, i, f"new-{i}@example.com")]
+        land(spark, landing, str(i), rows + [feed_line(f"{i}.csv", 3, i, None)] * (i == 0), 1_000_000 + i)
+    searches = []
+    for name in ("pending", "completed_jobs", "mart_rows"):
+        owner = mart_plans.Mart if name == "pending" else mart_plans
+        found = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *a, _name=name, _found=found, **k: searches.append(_name) or _found(*a, **k))
+    checkpoint = new_work_dir(spark, "ckpt")
+    feed_stream.stream_load(mart, landing, checkpoint, feed_stream.AVAILABLE_NOW, 1).awaitTermination()
+    assert searches.count("pending") == 1 and len(searches) <= 4
+    monkeypatch.undo()
+    facts = sorted((r.staging_id, r.customer_id) for r in mart.mart("fact_sales").collect())
+    # Each pair of a name and an email, or none, is one member: a@ 1, new-0@ 2, NULL 3, new-1@ 4, new-2@ 5.
+    assert facts == [(1, 1), (2, 2), (4, 1), (5, 4), (6, 1), (7, 5)]
+    assert sorted(r.customer_id for r in mart.mart("dim_customers").collect()) == [1, 2, 3, 4, 5]
+    states = [(r.records_processed, r.errors_count) for r in mart.jobs().orderBy("start_time").collect()]
+    assert states == [(2, 1), (2, 1), (2, 1)]
+    # A load of its own goes on from there.
+    assert [r.id for r in mart.pending().collect()] == [3]
+
+
 def test_running_aggregates_count_lines_once(spark):
     mart, landing = fresh(spark)
     land(spark, landing, "a-1", FILE_A, 1_000_000)
